@@ -49,7 +49,7 @@ def _sort_key(row):
     return out
 
 
-def _close(a, b) -> bool:
+def _close(a, b, abs_tol: float = ABS_TOL) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (float, decimal.Decimal)) or isinstance(b, (float, decimal.Decimal)):
@@ -57,13 +57,13 @@ def _close(a, b) -> bool:
             fa, fb = float(a), float(b)
             if math.isnan(fa) or math.isnan(fb):
                 return math.isnan(fa) and math.isnan(fb)
-            return math.isclose(fa, fb, rel_tol=REL_TOL, abs_tol=ABS_TOL)
+            return math.isclose(fa, fb, rel_tol=REL_TOL, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, abs_tol) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same_rows(spark_df, names, expected, ordered: bool = False):
+def assert_same_rows(spark_df, names, expected, ordered: bool = False, abs_tol: float = ABS_TOL):
     got_names = spark_df.columns
     assert got_names == names, f"columns differ: {got_names} vs {names}"
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
@@ -73,4 +73,4 @@ def assert_same_rows(spark_df, names, expected, ordered: bool = False):
         got = sorted(got, key=_sort_key)
         exp = sorted(exp, key=_sort_key)
     for i, (g, e) in enumerate(zip(got, exp)):
-        assert _close(g, e), f"row {i} differs:\n spark  {g}\n duckdb {e}"
+        assert _close(g, e, abs_tol), f"row {i} differs:\n spark  {g}\n duckdb {e}"
