@@ -139,7 +139,7 @@ def test_windows_count_rows_not_days(spark):
 
 
 def test_feature_facts_reject_values_that_do_not_fit(spark):
-    df = ind.feature_table(bars(spark, [1e7, 9e7, 1e7, 9e7, 1e7, 9e7])).withColumn(
+    df = ind.feature_table(bars(spark, [1, 99999999, 1, 99999999, 1, 99999999])).withColumn(
         "symbol_id", F.lit(1).cast("bigint")
     )
     typed = typed_feature_facts(df).collect()
