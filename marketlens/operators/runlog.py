@@ -36,15 +36,11 @@ def is_end_event(status="status"):
     return F.upper(F.trim(F.col(status))) != "RUNNING"
 
 
-def etl_run_summary(events: DataFrame) -> DataFrame:
-    """One row per (batch_id, pipeline_name, target_table).
-
-    The start is the smallest started_at; the end row is the non-RUNNING
-    row with the greatest (completed_at, log_id), so repeated end rows
-    collapse. A run without an end row is RUNNING with NULL counts and
-    duration. The reduction is a single grouped aggregate with map-side
-    combining.
-    """
+def run_state(events: DataFrame) -> DataFrame:
+    """Per run (batch_id, pipeline_name, target_table): the smallest
+    started_at and ``_end``, the non-RUNNING row with the greatest
+    (completed_at, log_id). A grouped aggregate with map-side combining that
+    also runs as a streaming aggregation."""
     end = F.when(
         is_end_event(),
         F.struct(
@@ -53,14 +49,19 @@ def etl_run_summary(events: DataFrame) -> DataFrame:
             *[F.col(c).alias(c) for c in _END_FIELDS],
         ),
     )
-    g = events.groupBy(*RUN_KEY).agg(
+    return events.groupBy(*RUN_KEY).agg(
         F.min("started_at").alias("started_at"), F.max(end).alias("_end")
     )
+
+
+def summarize_runs(state: DataFrame) -> DataFrame:
+    """Summary columns from the per-run state: status, counts, error text
+    and duration (NULL while running)."""
     has_end = F.col("_end").isNotNull()
     completed = F.col("_end.completed_at")
     # Differences of wall-clock (time-zone free) timestamps, in microseconds.
     duration = F.expr("timestampdiff(MICROSECOND, started_at, _end.completed_at)")
-    return g.select(
+    return state.select(
         *RUN_KEY,
         F.when(has_end, F.upper(F.trim("_end.status"))).otherwise(F.lit("RUNNING")).alias("status"),
         F.col("_end.rows_extracted").alias("rows_extracted"),
@@ -74,6 +75,17 @@ def etl_run_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def etl_run_summary(events: DataFrame) -> DataFrame:
+    """One row per (batch_id, pipeline_name, target_table).
+
+    The start is the smallest started_at; the end row is the non-RUNNING
+    row with the greatest (completed_at, log_id), so repeated end rows
+    collapse. A run without an end row is RUNNING with NULL counts and
+    duration.
+    """
+    return summarize_runs(run_state(events))
+
+
 def run_history(summary: DataFrame, pipeline: str) -> DataFrame:
     """A pipeline's runs, newest first."""
     return summary.where(F.col("pipeline_name") == F.lit(pipeline)).orderBy(
