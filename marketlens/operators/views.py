@@ -165,12 +165,13 @@ def date_snapshot(bars: DataFrame, day) -> DataFrame:
 
 
 def latest_features(
-    features: DataFrame, symbols: DataFrame, sectors: DataFrame, as_of=None
+    features: DataFrame, symbols: DataFrame, sectors: DataFrame, as_of=None, keep=()
 ) -> DataFrame:
     """Each symbol's newest feature row (on or before ``as_of`` when given),
     with company and sector names.
 
-    ``features`` must carry symbol_id. The cut-off applies after the
+    ``features`` must carry symbol_id; ``keep`` names extra feature
+    columns to return. The cut-off applies after the
     features were computed over the full history. The newest row per symbol
     comes from a rank-1 window on the symbol partitioning the feature job
     already produced, so this adds no shuffle.
@@ -183,7 +184,7 @@ def latest_features(
     return (
         top.join(symbol_dim(symbols, "symbol_id", "company_name", "sector_id"), "symbol_id")
         .join(sector_dim(sectors, "sector_id", "sector_name", "sector_code"), "sector_id")
-        .select(*LATEST_FEATURE_COLUMNS)
+        .select(*LATEST_FEATURE_COLUMNS, *keep)
     )
 
 
