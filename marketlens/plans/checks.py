@@ -62,6 +62,20 @@ def blocked_writes(
     return access.blocked_writes(incoming, t.listed_symbols, t.access_grants, login, roles)
 
 
+def write_if_permitted(
+    incoming: DataFrame,
+    path: str,
+    symbols: DataFrame,
+    grants: DataFrame,
+    login: str,
+    roles=(),
+) -> None:
+    """Append ``incoming`` bars to ``path`` only when the login may write all
+    of them; a single blocked row refuses the whole write."""
+    access.refuse_blocked(access.blocked_writes(incoming, symbols, grants, login, roles))
+    incoming.write.mode("append").parquet(path)
+
+
 def effective_grants(spark: SparkSession, root: str) -> DataFrame:
     """Sectors each login can see and the listed symbols each opens."""
     t = tables(spark, root)

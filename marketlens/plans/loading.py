@@ -11,6 +11,7 @@ and written once, and both outputs are derived from that write.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,13 +123,60 @@ def upsert_prices(
     return acted
 
 
+FEATURE_BUCKETS = 64
+
+
+def symbol_bucket(col: str = "symbol_code"):
+    """Stable bucket of a symbol: the feature table's layout, so a symbol's
+    rows can be replaced by overwriting one bucket folder."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(FEATURE_BUCKETS)).cast("int")
+
+
+def write_feature_table(features: DataFrame, path: str) -> None:
+    """Write features laid out by symbol bucket."""
+    features.withColumn("symbol_bucket", symbol_bucket()).repartition(
+        "symbol_bucket"
+    ).write.partitionBy("symbol_bucket").parquet(path)
+
+
+def refresh_feature_buckets(
+    spark: SparkSession, path: str, refreshed: DataFrame, affected: DataFrame
+) -> None:
+    """Replace the rows of the affected symbols in the feature table at
+    ``path`` by ``refreshed`` (their full recomputation).
+
+    Only the buckets that hold an affected symbol are rewritten, with
+    dynamic partition overwrite: each keeps its unaffected symbols' rows and
+    takes the refreshed rows of the affected ones. The new bucket contents
+    are staged first, so the overwrite never reads the folder it replaces.
+    """
+    current = spark.read.parquet(path)
+    buckets = affected.select(symbol_bucket().alias("symbol_bucket")).distinct()
+    kept = current.join(buckets, "symbol_bucket", "left_semi").join(
+        affected, "symbol_code", "left_anti"
+    )
+    fresh = refreshed.withColumn("symbol_bucket", symbol_bucket())
+    staged_path = f"{path}_refresh_{uuid.uuid4().hex}"
+    replacement = kept.unionByName(fresh.select(*kept.columns))
+    replacement.write.partitionBy("symbol_bucket").parquet(staged_path)
+    (
+        spark.read.schema(replacement.schema)
+        .parquet(staged_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("symbol_bucket")
+        .parquet(path)
+    )
+
+
 def recompute_after_corrections(
     spark: SparkSession, root: str, out: str | None = None
 ) -> DataFrame:
     """After the merge of unprocessed deliveries, recompute the features of
     every affected symbol in full and emit the rows that changed or are new.
 
-    The refreshed rows are written for the affected symbols only.
+    The feature table (laid out by symbol bucket) takes the refreshed rows
+    of the affected symbols only; other symbols' rows are not touched.
     """
     out = out or run_folder(spark, "recompute")
     t = tables(spark, root)
@@ -140,8 +188,12 @@ def recompute_after_corrections(
         acted.where(F.col("action").isin("insert", "update")).select("symbol_code").distinct()
     )
     new_store = loads.apply_upsert(t.stored_bars, acted, clock)
+    table = f"{out}/price_features"
+    write_feature_table(active_feature_table(t.stored_bars), table)
     changed = marts.changed_features(t.stored_bars, new_store, affected)
     changed.write.parquet(f"{out}/refreshed_features")
+    refreshed = active_feature_table(new_store.join(affected, "symbol_code", "left_semi"))
+    refresh_feature_buckets(spark, table, refreshed, affected)
     return spark.read.parquet(f"{out}/refreshed_features")
 
 
@@ -257,7 +309,22 @@ def load_symbol_dim(spark: SparkSession, root: str, out: str | None = None) -> D
     sectors_added = dims.new_sectors(t.sector_dim, t.symbol_profiles)
     added = dims.new_symbols(t.listed_symbols, t.symbol_profiles, t.sector_dim, sectors_added)
     added.write.parquet(f"{out}/added")
-    return spark.read.parquet(f"{out}/added")
+    result = spark.read.parquet(f"{out}/added")
+    _append_symbols(t.listed_symbols, result, f"{out}/listed_symbols")
+    return result
+
+
+def _append_symbols(symbols: DataFrame, added: DataFrame, path: str) -> None:
+    """Write the symbol dimension with ``added`` appended (existing rows
+    unchanged; audit columns stamped now, source system ``profiles``)."""
+    stamp = F.current_timestamp().cast("timestamp_ntz")
+    new_rows = added.select(
+        *[c for c in added.columns],
+        F.lit("profiles").alias("source_system"),
+        stamp.alias("created_at"),
+        stamp.alias("updated_at"),
+    )
+    symbols.unionByName(new_rows, allowMissingColumns=True).select(*symbols.columns).write.parquet(path)
 
 
 def register_benchmarks(spark: SparkSession, root: str, today=None, out: str | None = None) -> DataFrame:
@@ -268,7 +335,9 @@ def register_benchmarks(spark: SparkSession, root: str, today=None, out: str | N
     today = today if today is not None else store_today(t)
     added = dims.register_benchmarks(t.listed_symbols, t.index_closes, _date(today))
     added.write.parquet(f"{out}/added")
-    return spark.read.parquet(f"{out}/added")
+    result = spark.read.parquet(f"{out}/added")
+    _append_symbols(t.listed_symbols, result, f"{out}/listed_symbols")
+    return result
 
 
 def mark_trading_days(
