@@ -23,7 +23,7 @@ from marketlens.operators import staging
 from marketlens.operators.indicators import active_feature_table
 from marketlens.operators.views import _date
 from marketlens.plans.common import landing_clock, store_today, tables
-from marketlens.runtime import run_folder
+from marketlens.runtime import mark_owned, require_replaceable, run_folder
 from marketlens.sources.csv_files import write_market_csv
 
 
@@ -133,10 +133,12 @@ def symbol_bucket(col: str = "symbol_code"):
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:
-    """Write features laid out by symbol bucket."""
+    """Write features laid out by symbol bucket, as a table this library
+    may later refresh in place."""
     features.withColumn("symbol_bucket", symbol_bucket()).repartition(
         "symbol_bucket"
     ).write.partitionBy("symbol_bucket").parquet(path)
+    mark_owned(features.sparkSession, path)
 
 
 def refresh_feature_buckets(
@@ -150,6 +152,8 @@ def refresh_feature_buckets(
     takes the refreshed rows of the affected ones. The new bucket contents
     are staged first, so the overwrite never reads the folder it replaces.
     """
+    if not _is_owned(spark, path):
+        raise PermissionError(f"{path} is not a feature table written by write_feature_table")
     current = spark.read.parquet(path)
     buckets = affected.select(symbol_bucket().alias("symbol_bucket")).distinct()
     kept = current.join(buckets, "symbol_bucket", "left_semi").join(
@@ -169,6 +173,14 @@ def refresh_feature_buckets(
     )
 
 
+def _is_owned(spark: SparkSession, path: str) -> bool:
+    try:
+        require_replaceable(spark, path)
+    except PermissionError:
+        return False
+    return True
+
+
 def recompute_after_corrections(
     spark: SparkSession, root: str, out: str | None = None
 ) -> DataFrame:
@@ -358,12 +370,14 @@ def refresh_returns_mart(spark: SparkSession, root: str, now=None, out: str | No
     out = out or f"{run_folder(spark, 'returns_mart')}/mart_returns"
     t = tables(spark, root)
     mart = marts.returns_mart(t.stored_bars, _clock_literal(spark, t, now))
+    require_replaceable(spark, out)
     (
         mart.repartitionByRange("date_key")
         .sortWithinPartitions("date_key", "symbol_code")
         .write.mode("overwrite")
         .parquet(out)
     )
+    mark_owned(spark, out)
     return spark.read.parquet(out)
 
 

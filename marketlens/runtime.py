@@ -63,3 +63,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     retries after a lost executor re-read it instead of recomputing."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+OWNER_MARKER = "_MARKETLENS_TABLE"
+
+
+def _marker(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{OWNER_MARKER}")
+    return marker, marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def mark_owned(spark: SparkSession, path: str) -> None:
+    """Record that the folder at ``path`` is a table this library wrote."""
+    marker, fs = _marker(spark, path)
+    fs.create(marker, True).close()
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only when it does not exist yet or is a table
+    this library wrote (it carries the marker); anything else is refused."""
+    marker, fs = _marker(spark, path)
+    folder = marker.getParent()
+    if fs.exists(folder) and not fs.exists(marker):
+        raise PermissionError(f"{path} exists and was not written by marketlens; not replacing it")

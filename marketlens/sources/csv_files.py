@@ -8,10 +8,11 @@ parallel; readers take the folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import parse_price_date, try_cast
+from marketlens.runtime import mark_owned, require_replaceable
 
 PRICE_CSV_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 METADATA_CSV_COLUMNS = (
@@ -73,15 +74,16 @@ def read_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_market_csv(df: DataFrame, path: str, replace: bool = False) -> int:
     """Write ``df`` as headed CSV parts without an index column and return the
-    number of data rows written, counted during the write.
+    number of data rows written, counted over the written files.
 
     Dates are written YYYY-MM-DD; decimals keep their scale. ``replace``
-    overwrites ``path``; pass it only for a folder the caller owns.
+    overwrites an earlier export at ``path`` (only one this library wrote).
     """
-    obs = Observation("csv_rows")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    spark = df.sparkSession
+    if replace:
+        require_replaceable(spark, path)
     (
-        counted.write.mode("overwrite" if replace else "errorifexists")
+        df.write.mode("overwrite" if replace else "errorifexists")
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("encoding", "UTF-8")
@@ -90,4 +92,6 @@ def write_market_csv(df: DataFrame, path: str, replace: bool = False) -> int:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
-    return int(obs.get["rows"])
+    mark_owned(spark, path)
+    written = spark.read.options(**_TEXT_OPTIONS).schema(df.schema).csv(path)
+    return written.count()
