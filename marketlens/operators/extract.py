@@ -1,9 +1,11 @@
 """Incremental extracts of the price store for downstream copies.
 
-Candidates are ordered by (created_at, symbol_code, price_date). A page is a
-top-k of that order (Spark keeps a bounded heap per task); draining every
-page at once ranks all candidates in parallel instead of looping one query
-per page through the driver.
+Candidates are ordered by (created_at, symbol_code, price_date). A page is
+cut from a parallel global ranking of the candidates, not from a sorted
+limit: a limit keeps ``batch_size`` rows per task and merges them all in one
+task, which grows with the number of partitions. Draining every page at once
+uses the same ranking instead of looping one query per page through the
+driver.
 """
 
 from __future__ import annotations
@@ -89,16 +91,18 @@ def extract_candidates(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
+def first_in_order(rows: DataFrame, batch_size: int, order=CURSOR_ORDER) -> DataFrame:
+    """The first ``batch_size`` rows in ``order``, ranked in parallel."""
+    ranked = global_row_number(rows, order, "_rank")
+    return ranked.where(F.col("_rank") <= batch_size).orderBy("_rank").drop("_rank")
+
+
 def extract_since_watermark(
     bars: DataFrame, symbols: DataFrame, watermark, batch_size: int = 50000
 ) -> DataFrame:
     """The oldest ``batch_size`` active bars loaded after the watermark."""
-    return (
-        extract_candidates(bars, symbols)
-        .where(after_cursor(watermark))
-        .orderBy(*CURSOR_ORDER)
-        .limit(batch_size)
-    )
+    candidates = extract_candidates(bars, symbols).where(after_cursor(watermark))
+    return first_in_order(candidates, batch_size)
 
 
 def extract_all_pages(
@@ -137,18 +141,14 @@ def final_cursor(pages: DataFrame) -> DataFrame:
 def feature_extract_since(features: DataFrame, watermark, batch_size: int = 50000) -> DataFrame:
     """The oldest ``batch_size`` feature rows whose bars were loaded after the
     watermark; ``features`` carries each bar's created_at."""
-    return (
-        features.where(after_cursor(watermark))
-        .orderBy(*CURSOR_ORDER)
-        .limit(batch_size)
-        .select(
-            "symbol_code",
-            "price_date",
-            "created_at",
-            "rsi_14",
-            "macd",
-            "macd_signal",
-            "bb_position",
-            "target_next_day_up",
-        )
+    rows = features.where(after_cursor(watermark)).select(
+        "symbol_code",
+        "price_date",
+        "created_at",
+        "rsi_14",
+        "macd",
+        "macd_signal",
+        "bb_position",
+        "target_next_day_up",
     )
+    return first_in_order(rows, batch_size)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import to_decimal
 from marketlens.functions.scalars import date_key, intraday_range_pct
-from marketlens.operators.staging import latest_per_key, valid_landing
+from marketlens.operators.staging import latest_per_key, quarantine_bad_bars, valid_landing
 from marketlens.operators.views import sector_dim
 from marketlens.runtime import broadcast_if_small
 
@@ -43,6 +43,18 @@ def _ts(value):
     return value
 
 
+def stored_matches(bars: DataFrame, incoming_keys: DataFrame, cols) -> DataFrame:
+    """The stored rows (``cols``) whose (symbol_id, price_date) is among the
+    incoming keys.
+
+    The incoming side is broadcast when its size estimate is small, so the
+    store is filtered where it lies instead of being shuffled; otherwise it
+    is an ordinary shuffled semi join.
+    """
+    keys = incoming_keys.select("symbol_id", "price_date").distinct()
+    return bars.select(*cols).join(broadcast_if_small(keys), ["symbol_id", "price_date"], "left_semi")
+
+
 def insert_new_prices(landing: DataFrame, bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Valid landed bars for (symbol, date) keys the store lacks.
 
@@ -59,7 +71,7 @@ def insert_new_prices(landing: DataFrame, bars: DataFrame, symbols: DataFrame) -
     keyed = first.join(
         broadcast_if_small(symbols.select("symbol_code", "symbol_id")), "symbol_code"
     )
-    stored_keys = bars.select("symbol_id", "price_date")
+    stored_keys = stored_matches(bars, keyed, ["symbol_id", "price_date"])
     return keyed.join(stored_keys, ["symbol_id", "price_date"], "left_anti").select(
         "symbol_id", "symbol_code", "price_date", *PRICE_VALUES, "batch_id"
     )
@@ -73,7 +85,8 @@ def insert_outcomes(landing: DataFrame, bars: DataFrame, symbols: DataFrame) ->
     known = keys.join(
         broadcast_if_small(symbols.select("symbol_code", "symbol_id")), "symbol_code", "left"
     )
-    stored = bars.select("symbol_id", "price_date").withColumn("_stored", F.lit(True))
+    stored = stored_matches(bars, known.where(F.col("symbol_id").isNotNull()), ["symbol_id", "price_date"])
+    stored = stored.withColumn("_stored", F.lit(True))
     outcome = (
         known.join(stored, ["symbol_id", "price_date"], "left")
         .select(
@@ -83,8 +96,6 @@ def insert_outcomes(landing: DataFrame, bars: DataFrame, symbols: DataFrame) ->
             .alias("outcome")
         )
     )
-    from marketlens.operators.staging import quarantine_bad_bars
-
     rejected = quarantine_bad_bars(landing).select(F.lit("rejected").alias("outcome"))
     return outcome.unionByName(rejected).groupBy("outcome").count()
 
@@ -114,7 +125,9 @@ def upsert_prices(
     incoming = incoming_latest(landing)
     active_symbols = symbols.where(F.col("is_active")).select("symbol_code", "symbol_id")
     keyed = incoming.join(broadcast_if_small(active_symbols), "symbol_code", "left")
-    stored = bars.select(
+    stored = stored_matches(
+        bars, keyed.where(F.col("symbol_id").isNotNull()), ["symbol_id", "price_date", *PRICE_VALUES]
+    ).select(
         "symbol_id",
         "price_date",
         *[F.col(c).alias(f"_s_{c}") for c in PRICE_VALUES],
@@ -157,7 +170,7 @@ def apply_upsert(bars: DataFrame, actions: DataFrame, now) -> DataFrame:
         "symbol_id", "price_date", *[F.col(c).alias(f"_n_{c}") for c in PRICE_VALUES],
         F.col("batch_id").alias("_n_batch_id"),
     )
-    updated = bars.join(upd, ["symbol_id", "price_date"], "left").select(
+    updated = bars.join(broadcast_if_small(upd), ["symbol_id", "price_date"], "left").select(
         *[
             F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c)
             if c in PRICE_VALUES or c == "batch_id"

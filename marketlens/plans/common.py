@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.indicators import active_feature_table
 from marketlens.operators.views import latest_features
+from marketlens.runtime import broadcast_if_small
 from marketlens.sources.tables import Tables
 
 
@@ -30,19 +31,33 @@ def landing_clock(t: Tables) -> Column:
     return t.bar_landing.agg(F.max("landed_at")).scalar()
 
 
-def features_of(t: Tables, symbol: Column | None = None) -> DataFrame:
+def features_of(
+    t: Tables, symbol: Column | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """The feature table over active stored bars, carrying symbol_id.
 
-    With ``symbol`` the bars are filtered before the feature job, so the
-    filter reaches the Parquet scan; per-symbol features do not depend on
-    other symbols.
+    Per-symbol features do not depend on other symbols, so the bars can be
+    cut before the feature job: with ``symbol`` by a filter that reaches the
+    Parquet scan, with ``only`` (a DataFrame of symbol_id) by a semi join,
+    broadcast when that set is small.
     """
     bars = t.stored_bars
     if symbol is not None:
         bars = bars.where(F.col("symbol_code") == symbol)
+    if only is not None:
+        bars = bars.join(broadcast_if_small(only.select("symbol_id").distinct()), "symbol_id", "left_semi")
     return active_feature_table(bars, carry=("symbol_id",))
 
 
-def latest_of(t: Tables, as_of=None, symbol: Column | None = None) -> DataFrame:
+def latest_of(
+    t: Tables, as_of=None, symbol: Column | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """Newest feature row per symbol with company and sector names."""
-    return latest_features(features_of(t, symbol), t.listed_symbols, t.sector_dim, as_of)
+    return latest_features(features_of(t, symbol, only), t.listed_symbols, t.sector_dim, as_of)
+
+
+def sector_symbols(t: Tables, sector: str) -> DataFrame:
+    """symbol_id of the listed symbols whose sector name equals ``sector``
+    ignoring case."""
+    names = t.sector_dim.where(F.lower("sector_name") == F.lower(F.lit(sector))).select("sector_id")
+    return t.listed_symbols.join(F.broadcast(names), "sector_id", "left_semi").select("symbol_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.scalars import rule_signal as rule_signal_expr
 from marketlens.operators import indicators as ind
 from marketlens.operators import views
-from marketlens.plans.common import features_of, latest_of, tables
+from marketlens.plans.common import features_of, latest_of, sector_symbols, tables
 from marketlens.runtime import run_folder
 
 
@@ -118,8 +118,10 @@ def latest_signal(spark: SparkSession, root: str, symbol: str = "QVMX") -> DataF
 
 
 def sector_signals(spark: SparkSession, root: str, sector: str = "technology") -> DataFrame:
-    """Latest label and RSI of every symbol in a sector named case-insensitively."""
-    return views.sector_signals(latest_of(tables(spark, root)), sector)
+    """Latest label and RSI of every symbol in a sector named case-insensitively;
+    only that sector's bars enter the feature job."""
+    t = tables(spark, root)
+    return views.sector_signals(latest_of(t, only=sector_symbols(t, sector)), sector)
 
 
 def symbol_summary(spark: SparkSession, root: str, symbol: str = "QVMX") -> DataFrame:

@@ -45,23 +45,16 @@ def stage_landed_prices(spark: SparkSession, root: str, out: str | None = None)
     (code, date), the latest landing winning; invalid rows go to a
     quarantine with their reasons.
 
-    The landing table is read and typed once, written split by validity;
-    the staged bars are the de-duplicated valid part and the quarantine is
-    the invalid part, so valid plus quarantined rows equal the input.
+    Both outputs come from the same typing and rules, so valid plus
+    quarantined rows equal the input. Each is one pruned scan of the landing
+    table: the quarantine keeps a few per cent of the rows, and the staged
+    bars are reduced map-side before their shuffle, so neither writes the
+    landing table a second time.
     """
     out = out or run_folder(spark, "staging")
-    typed = staging.typed_landing(tables(spark, root).bar_landing).withColumn(
-        "valid", F.size("reasons") == 0
-    )
-    typed.write.partitionBy("valid").parquet(f"{out}/typed")
-    written = spark.read.parquet(f"{out}/typed").withColumn(
-        "valid", F.col("valid").cast("boolean")
-    )
-    written.where(~F.col("valid")).select("landing_id", "reasons").write.parquet(
-        f"{out}/quarantine"
-    )
-    valid = written.where(F.col("valid")).select(*staging.STAGED_COLUMNS)
-    staging.latest_per_key(valid).select(*staging.STAGED_COLUMNS).write.parquet(f"{out}/staged")
+    landing = tables(spark, root).bar_landing
+    staging.quarantine_bad_bars(landing).write.parquet(f"{out}/quarantine")
+    staging.stage_landed_prices(landing).write.parquet(f"{out}/staged")
     return spark.read.parquet(f"{out}/staged")
 
 
@@ -257,20 +250,21 @@ def promote_landed_batches(spark: SparkSession, root: str, out: str | None = Non
 
 
 def build_fact_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Feature facts at storage precision; rows whose values do not fit are
-    counted as rejected. Appends to the feature fact table."""
+    """Feature facts at storage precision, appended to the feature fact
+    table; rows whose values do not fit are counted as rejected.
+
+    The features are computed once and only the fitting rows are written;
+    as there is one feature row per active bar, the rejected count is the
+    active bar count minus the rows written.
+    """
     out = out or run_folder(spark, "fact_features")
     t = tables(spark, root)
     typed = loads.typed_feature_facts(active_feature_table(t.stored_bars, carry=("symbol_id",)))
-    typed.write.partitionBy("fits").parquet(f"{out}/typed")
-    written = spark.read.parquet(f"{out}/typed").withColumn(
-        "fits", F.col("fits").cast("boolean")
-    )
-    written.where(~F.col("fits")).agg(F.count(F.lit(1)).alias("rejected")).write.parquet(
-        f"{out}/report"
-    )
-    written.where("fits").drop("fits").write.mode("append").parquet(f"{out}/fact_features")
-    return spark.read.parquet(f"{out}/fact_features")
+    typed.where("fits").drop("fits").write.mode("append").parquet(f"{out}/fact_features")
+    facts = spark.read.parquet(f"{out}/fact_features")
+    active = t.stored_bars.where("is_active").agg(F.count(F.lit(1))).scalar()
+    facts.agg((active - F.count(F.lit(1))).alias("rejected")).write.parquet(f"{out}/report")
+    return facts
 
 
 def build_fact_benchmarks(spark: SparkSession, root: str, today=None) -> DataFrame:

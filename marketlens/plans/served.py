@@ -4,11 +4,12 @@ figures and per-date summaries."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import aggregates as agg
 from marketlens.operators import screens as scr
 from marketlens.operators import views
-from marketlens.plans.common import latest_of, store_today, tables
+from marketlens.plans.common import latest_of, sector_symbols, store_today, tables
 
 
 def list_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -128,24 +129,34 @@ def top_bullish(spark: SparkSession, root: str, k: int = 8, as_of=None) -> DataF
     return scr.top_bullish(latest_of(tables(spark, root), as_of), k)
 
 
+def _board_latest(t, listed, limit: int, as_of):
+    """Latest features of the first ``limit`` listed tickers only: the board's
+    symbols (at most ``limit`` rows) cut the bars before the feature job."""
+    first = listed.select("symbol_code").orderBy("symbol_code").limit(limit)
+    ids = t.listed_symbols.join(F.broadcast(first), "symbol_code", "left_semi").select("symbol_id")
+    return latest_of(t, as_of, only=ids)
+
+
 def signal_board(spark: SparkSession, root: str, limit: int = 20, as_of=None) -> DataFrame:
     """The first listed tickers with their latest signal and BUY/SELL."""
     t = tables(spark, root)
     listed = views.list_symbols(t.listed_symbols, t.sector_dim)
-    return scr.signal_board(listed, latest_of(t, as_of), limit)
+    return scr.signal_board(listed, _board_latest(t, listed, limit, as_of), limit)
 
 
 def dashboard_overview(spark: SparkSession, root: str, limit: int = 20, as_of=None) -> DataFrame:
     """Dashboard headline figures over the signal board."""
     t = tables(spark, root)
     listed = views.list_symbols(t.listed_symbols, t.sector_dim)
-    board = scr.signal_board(listed, latest_of(t, as_of), limit)
+    board = scr.signal_board(listed, _board_latest(t, listed, limit, as_of), limit)
     return scr.dashboard_overview(board, listed)
 
 
 def sector_view(spark: SparkSession, root: str, sector: str = "technology") -> DataFrame:
-    """A sector page with each symbol's latest label and the sector's counts."""
-    return scr.sector_view(latest_of(tables(spark, root)), sector)
+    """A sector page with each symbol's latest label and the sector's counts;
+    only that sector's bars enter the feature job."""
+    t = tables(spark, root)
+    return scr.sector_view(latest_of(t, only=sector_symbols(t, sector)), sector)
 
 
 def market_data_view(
