@@ -71,3 +71,22 @@ def fits_decimal(c, precision: int, scale: int) -> Column:
 def to_decimal(c, precision: int, scale: int) -> Column:
     """Round half up into decimal(precision, scale); NULL when it does not fit."""
     return try_cast(col_of(c), f"decimal({precision},{scale})")
+
+
+def names_where(rules: dict) -> Column:
+    """Names of the rules (name -> boolean Column) that are true, in the
+    order given; a rule that is NULL does not count.
+
+    Built with ``array_except`` against a NULL, which code generation
+    compiles, rather than a lambda filter, which it would interpret.
+    """
+    tagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
+    return F.array_except(tagged, F.array(F.lit(None).cast("string")))
+
+
+def none_of(rules: dict) -> Column:
+    """True when no rule (name -> boolean Column) is true."""
+    fired = F.lit(False)
+    for cond in rules.values():
+        fired = fired | F.coalesce(cond, F.lit(False))
+    return ~fired

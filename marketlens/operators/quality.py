@@ -9,15 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.cleaning import names_where
 from marketlens.operators.views import _date
 
 
 def fired_rules(rules: dict[str, Column]) -> Column:
     """Sorted names of the rules that fire; a rule on NULL does not fire."""
-    names = sorted(rules)
-    return F.array_compact(
-        F.array(*[F.when(F.coalesce(rules[n], F.lit(False)), F.lit(n)) for n in names])
-    )
+    return names_where({n: rules[n] for n in sorted(rules)})
 
 
 def check_bars(bars: DataFrame) -> DataFrame:

@@ -70,10 +70,10 @@ def stage_landed_stream(
     def write(batch: DataFrame, epoch_id: int) -> None:
         typed = staging.typed_landing(batch).persist()
         try:
-            typed.where(F.size("reasons") > 0).select("landing_id", "reasons").write.mode(
+            typed.where(~F.col("valid")).select("landing_id", "reasons").write.mode(
                 "overwrite"
             ).parquet(f"{out}/quarantine/epoch={epoch_id}")
-            valid = typed.where(F.size("reasons") == 0).select(*staging.STAGED_COLUMNS)
+            valid = typed.where(F.col("valid")).select(*staging.STAGED_COLUMNS)
             staging.latest_per_key(valid).select(*staging.STAGED_COLUMNS).write.mode(
                 "overwrite"
             ).parquet(f"{out}/staged_updates/epoch={epoch_id}")
