@@ -23,10 +23,12 @@ def flatten_wide_quotes(wide: DataFrame, date_col: str = "Date") -> DataFrame:
     if not tickers:
         schema = "symbol_code string, price_date date, open double, high double, low double, close double, volume double"
         return wide.sparkSession.createDataFrame([], schema)
-    long = wide.unpivot(date_col, tickers, "symbol_code", "_bar")
+    # Tickers may hold dots or spaces, so columns are quoted, not parsed.
+    quoted = [F.col(f"`{c}`") for c in tickers]
+    long = wide.unpivot(F.col(f"`{date_col}`"), quoted, "symbol_code", "_bar")
     return long.where(F.col("_bar").isNotNull() & F.col("_bar.Close").isNotNull()).select(
         "symbol_code",
-        F.to_date(date_col).alias("price_date"),
+        F.to_date(F.col(f"`{date_col}`")).alias("price_date"),
         *[F.col(f"_bar.{f}").cast("double").alias(f.lower()) for f in QUOTE_FIELDS],
     )
 

@@ -282,3 +282,22 @@ def test_run_summary_collapses_repeated_end_rows(spark):
     assert out["b1"].status == "SUCCESS" and out["b1"].duration_ms == 1500
     assert out["b1"].rows_rejected == 0
     assert out["b2"].status == "RUNNING" and out["b2"].duration_ms is None
+
+
+def test_flatten_keeps_tickers_with_dots_and_spaces(spark):
+    from marketlens.operators.reshape import flatten_wide_quotes
+
+    quote = "struct<Open:double,High:double,Low:double,Close:double,Volume:double>"
+    wide = spark.createDataFrame(
+        [
+            (dt.datetime(2024, 1, 2), (1.0, 2.0, 0.5, 1.5, 10.0), None, (3.0, 3.0, 3.0, None, 1.0)),
+            (dt.datetime(2024, 1, 3), (1.1, 2.1, 0.6, 1.6, 11.0), (5.0, 6.0, 4.0, 5.5, 2.0), None),
+        ],
+        f"Date timestamp_ntz, `BRK.B` {quote}, `A B` {quote}, CCC {quote}",
+    )
+    rows = sorted(flatten_wide_quotes(wide).collect())
+    assert [(r.symbol_code, str(r.price_date), r.close) for r in rows] == [
+        ("A B", "2024-01-03", 5.5),
+        ("BRK.B", "2024-01-02", 1.5),
+        ("BRK.B", "2024-01-03", 1.6),
+    ]
