@@ -5,8 +5,7 @@ from marketlens.functions.cleaning import (
     normalize_code,
     parse_price_date,
     to_decimal,
-    to_price,
-    truncate_volume,
+    try_cast,
 )
 from marketlens.functions.scalars import (
     SECTOR_CODES,
@@ -38,6 +37,5 @@ __all__ = [
     "sector_code",
     "signal_label",
     "to_decimal",
-    "to_price",
-    "truncate_volume",
+    "try_cast",
 ]

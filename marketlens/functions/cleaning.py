@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(12,4)"
-# Largest magnitude a decimal(12,4) price can hold.
-PRICE_MAX = 99999999.9999
 MAX_CODE_LENGTH = 10
 # A delivered date is YYYY-MM-DD, optionally with a midnight time part.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
@@ -52,22 +50,6 @@ def round_half_up(c, scale: int) -> Column:
     return F.round(col_of(c), scale)
 
 
-def to_price(c) -> Column:
-    """A double price as decimal(12,4), rounded half up; NULL for NaN or when
-    it does not fit."""
-    return try_cast(nan_to_null(c), PRICE_TYPE)
-
-
-def truncate_volume(c) -> Column:
-    """Volume truncated toward zero as bigint; NULL for NaN or overflow."""
-    return try_cast(nan_to_null(c), "bigint")
-
-
-def fits_decimal(c, precision: int, scale: int) -> Column:
-    """True when a numeric value rounded to ``scale`` fits decimal(precision, scale)."""
-    return try_cast(col_of(c), f"decimal({precision},{scale})").isNotNull()
-
-
 def to_decimal(c, precision: int, scale: int) -> Column:
     """Round half up into decimal(precision, scale); NULL when it does not fit."""
     return try_cast(col_of(c), f"decimal({precision},{scale})")

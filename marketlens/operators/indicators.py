@@ -59,69 +59,11 @@ def rows_frame(n: int):
     return symbol_order().rowsBetween(-(n - 1), 0)
 
 
-def full_frame(expr: Column, value: Column, n: int) -> Column:
-    """``value`` only where ``expr`` is non-null on all of the last ``n`` rows."""
-    return F.when(F.count(expr).over(rows_frame(n)) == n, value)
-
-
 def active_bars(stored_bars: DataFrame) -> DataFrame:
     """Hide soft-deleted rows; applied before any ranking, lag or aggregate."""
     return stored_bars.where(F.col("is_active"))
 
 
-def daily_return_expr(close: str = "close_price") -> Column:
-    """close / previous close - 1; NULL on the first row or after a zero close."""
-    c = F.col(close).cast("double")
-    return F.try_divide(c, F.lag(c).over(symbol_order())) - F.lit(1.0)
-
-
-def moving_average_expr(n: int, close: str = "close_price") -> Column:
-    """Mean close of the last ``n`` rows; exact on decimal closes."""
-    c = F.col(close)
-    return full_frame(c, F.avg(c).over(rows_frame(n)).cast("double"), n)
-
-
-def volatility_expr(ret: Column, n: int = 20, periods: int = TRADING_DAYS_PER_YEAR) -> Column:
-    """Sample deviation of the last ``n`` daily returns times sqrt(periods)."""
-    return full_frame(
-        ret, F.stddev_samp(ret).over(rows_frame(n)) * F.lit(math.sqrt(periods)), n
-    )
-
-
-def rsi_expr(n: int = 14, close: str = "close_price") -> Column:
-    """RSI with simple means of gains and losses over ``n`` rows.
-
-    ``100 - 100 / (1 + G / L)`` with L taken as 1e-9 when it is exactly 0,
-    so a flat series scores 0 and a rising one 100.
-    """
-    c = F.col(close).cast("double")
-    d = c - F.lag(c).over(symbol_order())
-    gain = F.when(d.isNull(), None).when(d > 0, d).otherwise(F.lit(0.0))
-    loss = F.when(d.isNull(), None).when(d < 0, -d).otherwise(F.lit(0.0))
-    g = F.avg(gain).over(rows_frame(n))
-    lo = F.avg(loss).over(rows_frame(n))
-    lo = F.when(lo == 0, F.lit(RSI_EPSILON)).otherwise(lo)
-    return full_frame(d, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo), n)
-
-
-def bollinger_exprs(n: int = 20, k: float = 2.0, close: str = "close_price"):
-    """Upper and lower bands (mean +/- k sample deviations of ``n`` closes) and
-    the close's unclamped position between them."""
-    c = F.col(close)
-    mean = F.avg(c).over(rows_frame(n)).cast("double")
-    sd = F.stddev_samp(c.cast("double")).over(rows_frame(n))
-    upper = full_frame(c, mean + F.lit(k) * sd, n)
-    lower = full_frame(c, mean - F.lit(k) * sd, n)
-    position = (c.cast("double") - lower) / (upper - lower + F.lit(BAND_EPSILON))
-    return upper, lower, position
-
-
-def next_day_label_expr(close: str = "close_price") -> Column:
-    """1 when the next bar closes strictly higher, else 0 (the last bar gets 0)."""
-    c = F.col(close)
-    return F.when(F.lead(c).over(symbol_order()) > c, F.lit(1)).otherwise(F.lit(0))
-
-
 def rolling_return_expr(n: int, close: str = "close_price") -> Column:
     """(close - close n rows back) / that close; NULL when missing or zero."""
     c = F.col(close)

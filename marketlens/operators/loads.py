@@ -18,25 +18,11 @@ from marketlens.functions.cleaning import to_decimal
 from marketlens.functions.scalars import date_key, intraday_range_pct
 from marketlens.operators.staging import latest_per_key, quarantine_bad_bars, valid_landing
 from marketlens.operators.views import sector_dim
+from marketlens.operators.ranking import global_row_number
 from marketlens.runtime import broadcast_if_small
 
 PRICE_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
-FACT_PRICE_COLUMNS = (
-    "symbol_key",
-    "date_key",
-    "symbol_code",
-    "sector_code",
-    "price_date",
-    "open_price",
-    "high_price",
-    "low_price",
-    "close_price",
-    "volume",
-    "intraday_range_pct",
-)
-
-
 def _ts(value):
     if isinstance(value, str):
         return dt.datetime.fromisoformat(value)
@@ -162,8 +148,9 @@ def upsert_prices(
 
 def apply_upsert(bars: DataFrame, actions: DataFrame, now) -> DataFrame:
     """The price store with inserts and updates applied: updated rows take
-    the new OHLCV and batch id, inserts become active rows created ``now``;
-    stored is_active and created_at are never touched."""
+    the new OHLCV and batch id, inserts become active rows created ``now``
+    with price ids after the current maximum; stored is_active and
+    created_at are never touched."""
     now = _ts(now)
     changes = actions.where(F.col("action").isin("insert", "update"))
     upd = changes.where(F.col("action") == "update").select(
@@ -179,8 +166,10 @@ def apply_upsert(bars: DataFrame, actions: DataFrame, now) -> DataFrame:
         ]
     )
     inserts = changes.where(F.col("action") == "insert")
-    new_rows = inserts.select(
-        F.lit(None).cast("bigint").alias("price_id"),
+    base = bars.agg(F.coalesce(F.max("price_id"), F.lit(0)).cast("long")).scalar()
+    ranked = global_row_number(inserts, ["symbol_id", "price_date"], "_rank")
+    new_rows = ranked.select(
+        (base + F.col("_rank")).alias("price_id"),
         "symbol_id",
         "symbol_code",
         "price_date",
@@ -314,8 +303,6 @@ def land_raw_batch(
     landing_id continues after the largest id in use: the offset is a
     scalar subquery and each row adds its parallel global position.
     """
-    from marketlens.operators.ranking import global_row_number
-
     now = _ts(now)
     base = landing.agg(F.coalesce(F.max("landing_id"), F.lit(0)).cast("long")).scalar()
     ranked = global_row_number(

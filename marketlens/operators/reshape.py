@@ -43,17 +43,8 @@ def clean_index_closes(index_closes: DataFrame) -> DataFrame:
     ).select("price_date", "close_price", "symbol_code")
 
 
-# Vendor profile keys and the metadata column each fills.
-PROFILE_KEYS = {
-    "longName": "company_name",
-    "sector": "sector",
-    "industry": "industry",
-    "marketCap": "market_cap",
-    "currency": "currency",
-    "exchange": "exchange",
-    "country": "country",
-}
-
+# Vendor profile keys: longName, sector, industry, marketCap, currency,
+# exchange and country fill the metadata columns of the same meaning.
 PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("longName", T.StringType()),
