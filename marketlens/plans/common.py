@@ -31,29 +31,44 @@ def landing_clock(t: Tables) -> Column:
     return t.bar_landing.agg(F.max("landed_at")).scalar()
 
 
+def _cut(rows: DataFrame, symbol: Column | None, only: DataFrame | None) -> DataFrame:
+    if symbol is not None:
+        rows = rows.where(F.col("symbol_code") == symbol)
+    if only is not None:
+        rows = rows.join(broadcast_if_small(only.select("symbol_id").distinct()), "symbol_id", "left_semi")
+    return rows
+
+
 def features_of(
-    t: Tables, symbol: Column | None = None, only: DataFrame | None = None
+    t: Tables,
+    symbol: Column | None = None,
+    only: DataFrame | None = None,
+    features_path: str | None = None,
 ) -> DataFrame:
-    """The feature table over active stored bars, carrying symbol_id.
-
-    Per-symbol features do not depend on other symbols, so the bars can be
-    cut before the feature job: with ``symbol`` by a filter that reaches the
-    Parquet scan, with ``only`` (a DataFrame of symbol_id) by a semi join,
-    broadcast when that set is small.
+    """The feature rows of the active stored bars, carrying symbol_id.
+
+    With ``features_path`` they are read from a feature table written by
+    ``build_feature_table``; otherwise computed from the bars. Per-symbol
+    features do not depend on other symbols, so the input is cut first:
+    with ``symbol`` by a filter that reaches the Parquet scan, with ``only``
+    (a DataFrame of symbol_id) by a semi join, broadcast when that set is
+    small.
     """
-    bars = t.stored_bars
-    if symbol is not None:
-        bars = bars.where(F.col("symbol_code") == symbol)
-    if only is not None:
-        bars = bars.join(broadcast_if_small(only.select("symbol_id").distinct()), "symbol_id", "left_semi")
-    return active_feature_table(bars, carry=("symbol_id",))
+    if features_path is not None:
+        return _cut(t.spark.read.parquet(features_path).drop("symbol_bucket"), symbol, only)
+    return active_feature_table(_cut(t.stored_bars, symbol, only), carry=("symbol_id",))
 
 
 def latest_of(
-    t: Tables, as_of=None, symbol: Column | None = None, only: DataFrame | None = None
+    t: Tables,
+    as_of=None,
+    symbol: Column | None = None,
+    only: DataFrame | None = None,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Newest feature row per symbol with company and sector names."""
-    return latest_features(features_of(t, symbol, only), t.listed_symbols, t.sector_dim, as_of)
+    feats = features_of(t, symbol, only, features_path)
+    return latest_features(feats, t.listed_symbols, t.sector_dim, as_of)
 
 
 def sector_symbols(t: Tables, sector: str) -> DataFrame:

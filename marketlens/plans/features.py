@@ -88,12 +88,16 @@ def ytd_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compute every indicator and the label for all symbols in one job and
-    write the feature table (Parquet, laid out by symbol); returns it as
-    read back."""
+    write the feature table, laid out by symbol bucket and keeping symbol_id
+    so the served queries can read it (``features_path``); returns its
+    feature columns as read back."""
+    from marketlens.plans.loading import write_feature_table
+
     out = out or f"{run_folder(spark, 'features')}/price_features"
-    features = features_of(tables(spark, root)).drop("symbol_id")
-    features.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    write_feature_table(features_of(tables(spark, root)), out)
+    return spark.read.parquet(out).select(
+        "symbol_code", "price_date", "close_price", *ind.FEATURE_COLUMNS
+    )
 
 
 def rule_signal(spark: SparkSession, root: str) -> DataFrame:
@@ -106,29 +110,40 @@ def rule_signal(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def latest_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def latest_features(
+    spark: SparkSession, root: str, as_of=None, features_path: str | None = None
+) -> DataFrame:
     """Each symbol's newest feature row with company and sector names."""
-    return latest_of(tables(spark, root), as_of)
+    return latest_of(tables(spark, root), as_of, features_path=features_path)
 
 
-def latest_signal(spark: SparkSession, root: str, symbol: str = "QVMX") -> DataFrame:
+def latest_signal(
+    spark: SparkSession, root: str, symbol: str = "QVMX", features_path: str | None = None
+) -> DataFrame:
     """One symbol's latest signal (default: the broad-market proxy QVMX)."""
     code = F.upper(F.lit(symbol))
-    return views.latest_signal(latest_of(tables(spark, root), symbol=code), symbol)
+    latest = latest_of(tables(spark, root), symbol=code, features_path=features_path)
+    return views.latest_signal(latest, symbol)
 
 
-def sector_signals(spark: SparkSession, root: str, sector: str = "technology") -> DataFrame:
+def sector_signals(
+    spark: SparkSession, root: str, sector: str = "technology", features_path: str | None = None
+) -> DataFrame:
     """Latest label and RSI of every symbol in a sector named case-insensitively;
-    only that sector's bars enter the feature job."""
+    only that sector's symbols are computed or read."""
     t = tables(spark, root)
-    return views.sector_signals(latest_of(t, only=sector_symbols(t, sector)), sector)
+    latest = latest_of(t, only=sector_symbols(t, sector), features_path=features_path)
+    return views.sector_signals(latest, sector)
 
 
-def symbol_summary(spark: SparkSession, root: str, symbol: str = "QVMX") -> DataFrame:
+def symbol_summary(
+    spark: SparkSession, root: str, symbol: str = "QVMX", features_path: str | None = None
+) -> DataFrame:
     """One symbol's summary from its latest features and the bar of that date."""
     t = tables(spark, root)
     code = F.upper(F.lit(symbol))
-    return views.symbol_summary(latest_of(t, symbol=code), t.listed_symbols, t.stored_bars, symbol)
+    latest = latest_of(t, symbol=code, features_path=features_path)
+    return views.symbol_summary(latest, t.listed_symbols, t.stored_bars, symbol)
 
 
 def symbol_time_series(

@@ -114,19 +114,25 @@ def sector_distribution(spark: SparkSession, root: str) -> DataFrame:
     return agg.sector_distribution(list_symbols(spark, root))
 
 
-def signal_breadth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def signal_breadth(
+    spark: SparkSession, root: str, as_of=None, features_path: str | None = None
+) -> DataFrame:
     """Bullish and bearish counts and percentages of the latest signals."""
-    return agg.signal_breadth(latest_of(tables(spark, root), as_of))
+    return agg.signal_breadth(latest_of(tables(spark, root), as_of, features_path=features_path))
 
 
-def sector_breadth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def sector_breadth(
+    spark: SparkSession, root: str, as_of=None, features_path: str | None = None
+) -> DataFrame:
     """Bullish and bearish counts of the latest signals per sector."""
-    return agg.sector_breadth(latest_of(tables(spark, root), as_of))
+    return agg.sector_breadth(latest_of(tables(spark, root), as_of, features_path=features_path))
 
 
-def top_bullish(spark: SparkSession, root: str, k: int = 8, as_of=None) -> DataFrame:
+def top_bullish(
+    spark: SparkSession, root: str, k: int = 8, as_of=None, features_path: str | None = None
+) -> DataFrame:
     """The ``k`` bullish-labelled symbols with the highest RSI."""
-    return scr.top_bullish(latest_of(tables(spark, root), as_of), k)
+    return scr.top_bullish(latest_of(tables(spark, root), as_of, features_path=features_path), k)
 
 
 def _board_latest(t, listed, limit: int, as_of):
@@ -172,7 +178,10 @@ def market_data_view(
     )
 
 
-def signal_interpretation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def signal_interpretation(
+    spark: SparkSession, root: str, as_of=None, features_path: str | None = None
+) -> DataFrame:
     """Each symbol's latest signal read as zones and states."""
-    return scr.signal_interpretation(latest_of(tables(spark, root), as_of))
+    latest = latest_of(tables(spark, root), as_of, features_path=features_path)
+    return scr.signal_interpretation(latest)
 

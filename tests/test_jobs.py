@@ -143,3 +143,17 @@ def test_new_symbols_take_latest_profile_and_sector(spark):
     (row,) = dimensions.new_symbols(symbols, profiles, sectors).collect()
     assert (row.symbol_id, row.symbol_code, row.company_name, row.sector_id) == (8, "NEW", "New Co", 1)
     assert row.metadata_date == dt.date(2025, 12, 31) and row.is_active and not row.is_benchmark
+
+
+def test_served_queries_read_a_written_feature_table(spark, sf0001):
+    from marketlens.plans import features, served
+
+    table = os.path.join(tempfile.mkdtemp(prefix="served-"), "price_features")
+    built = features.build_feature_table(spark, sf0001, out=table)
+    assert "symbol_bucket" not in built.columns
+    computed = sorted(served.signal_interpretation(spark, sf0001).collect())
+    read = sorted(served.signal_interpretation(spark, sf0001, features_path=table).collect())
+    assert computed == read
+    assert features.latest_signal(spark, sf0001, features_path=table).collect() == (
+        features.latest_signal(spark, sf0001).collect()
+    )
