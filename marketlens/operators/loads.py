@@ -29,16 +29,22 @@ def _ts(value):
     return value
 
 
-def stored_matches(bars: DataFrame, incoming_keys: DataFrame, cols) -> DataFrame:
+def stored_matches(
+    bars: DataFrame, incoming_keys: DataFrame, cols, incoming: DataFrame | None = None
+) -> DataFrame:
     """The stored rows (``cols``) whose (symbol_id, price_date) is among the
     incoming keys.
 
-    The incoming side is broadcast when its size estimate is small, so the
-    store is filtered where it lies instead of being shuffled; otherwise it
-    is an ordinary shuffled semi join.
+    The keys are broadcast when they are small, so the store is filtered
+    where it lies instead of being shuffled; otherwise it is an ordinary
+    shuffled semi join. ``incoming`` is the delivery the keys were resolved
+    from (one key per row at most), whose size bounds theirs.
     """
     keys = incoming_keys.select("symbol_id", "price_date").distinct()
-    return bars.select(*cols).join(broadcast_if_small(keys), ["symbol_id", "price_date"], "left_semi")
+    bound = incoming.select("symbol_code", "price_date") if incoming is not None else None
+    return bars.select(*cols).join(
+        broadcast_if_small(keys, bounded_by=bound), ["symbol_id", "price_date"], "left_semi"
+    )
 
 
 def insert_new_prices(landing: DataFrame, bars: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def insert_new_prices(landing: DataFrame, bars: DataFrame, symbols: DataFrame) -
     keyed = first.join(
         broadcast_if_small(symbols.select("symbol_code", "symbol_id")), "symbol_code"
     )
-    stored_keys = stored_matches(bars, keyed, ["symbol_id", "price_date"])
+    stored_keys = stored_matches(bars, keyed, ["symbol_id", "price_date"], first)
     return keyed.join(stored_keys, ["symbol_id", "price_date"], "left_anti").select(
         "symbol_id", "symbol_code", "price_date", *PRICE_VALUES, "batch_id"
     )
@@ -71,7 +77,9 @@ def insert_outcomes(landing: DataFrame, bars: DataFrame, symbols: DataFrame) ->
     known = keys.join(
         broadcast_if_small(symbols.select("symbol_code", "symbol_id")), "symbol_code", "left"
     )
-    stored = stored_matches(bars, known.where(F.col("symbol_id").isNotNull()), ["symbol_id", "price_date"])
+    stored = stored_matches(
+        bars, known.where(F.col("symbol_id").isNotNull()), ["symbol_id", "price_date"], keys
+    )
     stored = stored.withColumn("_stored", F.lit(True))
     outcome = (
         known.join(stored, ["symbol_id", "price_date"], "left")
@@ -112,7 +120,10 @@ def upsert_prices(
     active_symbols = symbols.where(F.col("is_active")).select("symbol_code", "symbol_id")
     keyed = incoming.join(broadcast_if_small(active_symbols), "symbol_code", "left")
     stored = stored_matches(
-        bars, keyed.where(F.col("symbol_id").isNotNull()), ["symbol_id", "price_date", *PRICE_VALUES]
+        bars,
+        keyed.where(F.col("symbol_id").isNotNull()),
+        ["symbol_id", "price_date", *PRICE_VALUES],
+        incoming,
     ).select(
         "symbol_id",
         "price_date",
@@ -157,7 +168,9 @@ def apply_upsert(bars: DataFrame, actions: DataFrame, now) -> DataFrame:
         "symbol_id", "price_date", *[F.col(c).alias(f"_n_{c}") for c in PRICE_VALUES],
         F.col("batch_id").alias("_n_batch_id"),
     )
-    updated = bars.join(broadcast_if_small(upd), ["symbol_id", "price_date"], "left").select(
+    updated = bars.join(
+        broadcast_if_small(upd, bounded_by=actions), ["symbol_id", "price_date"], "left"
+    ).select(
         *[
             F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c)
             if c in PRICE_VALUES or c == "batch_id"

@@ -46,13 +46,18 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Hint a broadcast only when the plan's size estimate is under ``limit``.
 
-    Beyond it, or without an estimate, the join stays a shuffle join and
-    adaptive execution may still switch it at run time from measured sizes.
+    ``bounded_by`` names a DataFrame known to be at least as large as
+    ``df`` (for example its input before a key lookup, whose estimate
+    Catalyst inflates); its estimate is used instead. Beyond the limit, or
+    without an estimate, the join stays a shuffle join and adaptive
+    execution may still switch it at run time from measured sizes.
     """
-    size = estimated_bytes(df)
+    size = estimated_bytes(bounded_by if bounded_by is not None else df)
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df
