@@ -2,6 +2,7 @@
 the run summary, restart-safe through checkpoints and per-epoch outputs."""
 
 from marketlens.streaming.jobs import (
+    compact_staged,
     latest_bars_stream,
     latest_bars_view,
     quarantine_view,
@@ -12,6 +13,7 @@ from marketlens.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_staged",
     "latest_bars_stream",
     "latest_bars_view",
     "quarantine_view",

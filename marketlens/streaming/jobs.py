@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import runlog, staging
+from marketlens.runtime import mark_owned, require_replaceable
 
 
 def _epoch_writer(path: str, transform):
@@ -90,6 +91,16 @@ def staged_view(spark: SparkSession, out: str) -> DataFrame:
     return staging.latest_per_key(updates).select(*staging.STAGED_COLUMNS)
 
 
+def compact_staged(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Write the staged view as a table at ``table`` (a new folder or one
+    this library wrote), so readers stop merging every epoch; the epochs
+    stay for replay."""
+    require_replaceable(spark, table)
+    staged_view(spark, out).write.mode("overwrite").parquet(table)
+    mark_owned(spark, table)
+    return spark.read.parquet(table)
+
+
 def quarantine_view(spark: SparkSession, out: str) -> DataFrame:
     """Every quarantined landed row so far."""
     return spark.read.parquet(f"{out}/quarantine").select("landing_id", "reasons")
