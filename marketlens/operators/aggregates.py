@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.indicators import active_bars
-from marketlens.operators.views import _date, sector_dim, symbol_dim
+from marketlens.operators.views import as_date, sector_dim, symbol_dim
 
 
 def bars_with_sector(bars: DataFrame, symbols: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def sector_distribution(listed: DataFrame) -> DataFrame:
 def period_stats(bars: DataFrame, start, end) -> DataFrame:
     """Per symbol over an inclusive date range: latest close, bar count,
     first and last date, and the change from the first to the last close."""
-    rows = active_bars(bars).where(F.col("price_date").between(_date(start), _date(end)))
+    rows = active_bars(bars).where(F.col("price_date").between(as_date(start), as_date(end)))
     g = rows.groupBy("symbol_code").agg(
         F.count(F.lit(1)).alias("bar_count"),
         F.min("price_date").alias("first_date"),

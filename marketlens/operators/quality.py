@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.cleaning import names_where
-from marketlens.operators.views import _date
+from marketlens.operators.views import as_date
 
 
 def fired_rules(rules: dict[str, Column]) -> Column:
@@ -151,7 +151,7 @@ def check_references(
     out_of_calendar = (
         bars.where(
             F.col("price_date").isNotNull()
-            & ~F.col("price_date").between(_date(start), _date(end))
+            & ~F.col("price_date").between(as_date(start), as_date(end))
         )
         .groupBy("price_date")
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -21,7 +21,7 @@ from marketlens.operators.aggregates import breadth_pct
 from marketlens.operators.indicators import active_bars
 from marketlens.operators.views import (
     PRICE_COLUMNS,
-    _date,
+    as_date,
     in_sector,
     price_history,
 )
@@ -46,7 +46,7 @@ def top_bullish(latest: DataFrame, k: int = 8) -> DataFrame:
 
 def recent_bars(bars: DataFrame, start, end, n: int = 30) -> DataFrame:
     """Each symbol's newest ``n`` active bars in an inclusive range."""
-    rows = active_bars(bars).where(F.col("price_date").between(_date(start), _date(end)))
+    rows = active_bars(bars).where(F.col("price_date").between(as_date(start), as_date(end)))
     newest = Window.partitionBy("symbol_code").orderBy(F.col("price_date").desc())
     return (
         rows.withColumn("recency", F.row_number().over(newest))

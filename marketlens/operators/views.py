@@ -40,7 +40,8 @@ LATEST_FEATURE_COLUMNS = (
 )
 
 
-def _date(value) -> Column:
+def as_date(value) -> Column:
+    """A date given as a date, an ISO text or a Column, as a Column."""
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
@@ -116,7 +117,7 @@ def prices_with_calendar(
     reduces to a range filter that Parquet row-group statistics can prune.
     """
     d = F.col("price_date")
-    active = active_bars(bars).where(d.between(_date(start), _date(end)))
+    active = active_bars(bars).where(d.between(as_date(start), as_date(end)))
     return (
         active.select("symbol_id", "symbol_code", "price_date", *PRICE_COLUMNS)
         .join(
@@ -159,7 +160,7 @@ def date_snapshot(bars: DataFrame, day) -> DataFrame:
     """Every symbol's active bar on one date."""
     return (
         active_bars(bars)
-        .where(F.col("price_date") == _date(day))
+        .where(F.col("price_date") == as_date(day))
         .select("symbol_id", "symbol_code", *PRICE_COLUMNS)
     )
 
@@ -178,7 +179,7 @@ def latest_features(
     """
     rows = features
     if as_of is not None:
-        rows = rows.where(F.col("price_date") <= _date(as_of))
+        rows = rows.where(F.col("price_date") <= as_date(as_of))
     newest = Window.partitionBy("symbol_code").orderBy(F.col("price_date").desc())
     top = rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
     return (
@@ -265,8 +266,8 @@ def history_bounds(start=None, end=None, today=None, days: int = 14):
     texts or date Columns (for example a scalar subquery)."""
     if end is None:
         end = today if today is not None else dt.date.today()
-    end = _date(end)
-    start = F.date_sub(end, days) if start is None else _date(start)
+    end = as_date(end)
+    start = F.date_sub(end, days) if start is None else as_date(start)
     return start, end
 
 
@@ -310,7 +311,7 @@ def symbol_time_series(
     (computed over the full history) where they exist."""
     rows = active_bars(bars).where(
         (F.col("symbol_code") == F.lit(symbol))
-        & F.col("price_date").between(_date(start), _date(end))
+        & F.col("price_date").between(as_date(start), as_date(end))
     )
     feats = features.where(F.col("symbol_code") == F.lit(symbol)).select(
         "symbol_code",

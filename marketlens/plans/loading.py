@@ -21,7 +21,7 @@ from marketlens.operators import loads
 from marketlens.operators import marts
 from marketlens.operators import staging
 from marketlens.operators.indicators import active_feature_table
-from marketlens.operators.views import _date
+from marketlens.operators.views import as_date
 from marketlens.plans.common import landing_clock, store_today, tables
 from marketlens.runtime import mark_owned, require_replaceable, run_folder
 from marketlens.sources.csv_files import write_market_csv
@@ -272,7 +272,7 @@ def build_fact_benchmarks(spark: SparkSession, root: str, today=None) -> DataFra
     index tickers."""
     t = tables(spark, root)
     today = today if today is not None else store_today(t)
-    added = dims.register_benchmarks(t.listed_symbols, t.index_closes, _date(today))
+    added = dims.register_benchmarks(t.listed_symbols, t.index_closes, as_date(today))
     return loads.build_fact_benchmarks(t.index_closes, t.listed_symbols, added)
 
 
@@ -339,7 +339,7 @@ def register_benchmarks(spark: SparkSession, root: str, today=None, out: str | N
     out = out or run_folder(spark, "benchmarks_dim")
     t = tables(spark, root)
     today = today if today is not None else store_today(t)
-    added = dims.register_benchmarks(t.listed_symbols, t.index_closes, _date(today))
+    added = dims.register_benchmarks(t.listed_symbols, t.index_closes, as_date(today))
     added.write.parquet(f"{out}/added")
     result = spark.read.parquet(f"{out}/added")
     _append_symbols(t.listed_symbols, result, f"{out}/listed_symbols")
