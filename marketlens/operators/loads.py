@@ -336,3 +336,26 @@ def land_raw_batch(
         F.lit(now).cast("timestamp_ntz").alias("landed_at"),
         F.lit(False).alias("is_processed"),
     )
+
+
+def stamp_batch(df: DataFrame, prefix: str, source_system: str, now) -> DataFrame:
+    """Add the load's lineage columns: ``batch_id`` = ``<prefix>_YYYYMMDD_HHMMSS``
+    of ``now`` (UTC wall clock), the source system, the load time and
+    ``is_active = true``."""
+    now = _ts(now)
+    return df.withColumns(
+        {
+            "batch_id": F.lit(f"{prefix}_{now:%Y%m%d_%H%M%S}"),
+            "source_system": F.lit(source_system),
+            "created_at": F.lit(now).cast("timestamp_ntz"),
+            "is_active": F.lit(True),
+        }
+    )
+
+
+def append_facts(facts: DataFrame, path: str, date_col: str = "date_key", key_col: str | None = "symbol_key") -> None:
+    """Append facts to the table at ``path`` laid out by date (then key):
+    range-partitioned and sorted, so date filters skip files and row groups.
+    Appends never de-duplicate; load keys the table lacks first."""
+    order = [date_col] + ([key_col] if key_col else [])
+    facts.repartitionByRange(date_col).sortWithinPartitions(*order).write.mode("append").parquet(path)

@@ -236,12 +236,7 @@ def promote_landed_batches(spark: SparkSession, root: str, out: str | None = Non
         staging.valid_landing(pending).select(*staging.STAGED_COLUMNS)
     ).select(*staging.STAGED_COLUMNS)
     facts = loads.build_fact_prices(staged, t.listed_symbols, t.sector_dim)
-    (
-        facts.repartitionByRange("date_key")
-        .sortWithinPartitions("date_key", "symbol_key")
-        .write.mode("append")
-        .parquet(f"{out}/fact_prices")
-    )
+    loads.append_facts(facts, f"{out}/fact_prices")
     batches = pending.select("batch_id").distinct()
     batches.write.mode("append").parquet(log_path)
     marked = pending.withColumn("is_processed", F.lit(True))

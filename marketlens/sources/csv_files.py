@@ -72,6 +72,66 @@ def read_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+FEATURE_CSV_COLUMNS = PRICE_CSV_COLUMNS + (
+    "daily_return",
+    "ma_5",
+    "ma_20",
+    "ma_50",
+    "volatility_20d",
+    "rsi_14",
+    "macd",
+    "macd_signal",
+    "bb_upper",
+    "bb_lower",
+    "bb_position",
+    "target_next_day_up",
+)
+BENCHMARK_CSV_COLUMNS = ("date", "close", "symbol")
+
+
+def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The feature file: the price columns, eleven indicators as doubles and
+    the label as int; empty fields (warm-up values) are NULL."""
+    prices = read_prices_csv_columns(_all_text(spark, path, FEATURE_CSV_COLUMNS))
+    return prices.select(
+        *PRICE_CSV_COLUMNS,
+        *[try_cast(c, "double").alias(c) for c in FEATURE_CSV_COLUMNS[7:-1]],
+        try_cast("target_next_day_up", "int").alias("target_next_day_up"),
+    )
+
+
+def read_benchmarks_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The benchmark file: date, close (double) and symbol."""
+    raw = _all_text(spark, path, BENCHMARK_CSV_COLUMNS)
+    return raw.select(
+        parse_price_date("date").alias("date"), try_cast("close", "double").alias("close"), "symbol"
+    )
+
+
+def read_prices_csv_columns(raw: DataFrame) -> DataFrame:
+    """Type the price columns of a text frame, keeping the other columns."""
+    return raw.withColumns(
+        {
+            "date": parse_price_date("date"),
+            **{c: try_cast(c, "double") for c in ("open", "high", "low", "close", "volume")},
+        }
+    )
+
+
+def read_market_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read one of the four interchange files by kind: ``prices``,
+    ``features``, ``benchmarks`` or ``metadata``."""
+    readers = {
+        "prices": read_prices_csv,
+        "features": read_features_csv,
+        "benchmarks": read_benchmarks_csv,
+        "metadata": read_metadata_csv,
+    }
+    if kind not in readers:
+        raise ValueError(f"unknown file kind {kind!r}; expected one of {sorted(readers)}")
+    return readers[kind](spark, path)
+
+
 def write_market_csv(df: DataFrame, path: str, replace: bool = False) -> int:
     """Write ``df`` as headed CSV parts without an index column and return the
     number of data rows written, counted over the written files.

@@ -157,3 +157,38 @@ def test_served_queries_read_a_written_feature_table(spark, sf0001):
     assert features.latest_signal(spark, sf0001, features_path=table).collect() == (
         features.latest_signal(spark, sf0001).collect()
     )
+
+
+def test_market_files_read_back_by_kind(spark):
+    from marketlens.sources.csv_files import read_market_csv
+
+    base = tempfile.mkdtemp(prefix="files-")
+    feats = spark.createDataFrame(
+        [("AAA", "2024-01-02", 1.0, 2.0, 0.5, 1.5, 10.0, None, None, None, None, None, None,
+          0.0, 0.0, None, None, None, 1)],
+        "symbol string, date string, open double, high double, low double, close double, volume double, "
+        "daily_return double, ma_5 double, ma_20 double, ma_50 double, volatility_20d double, rsi_14 double, "
+        "macd double, macd_signal double, bb_upper double, bb_lower double, bb_position double, "
+        "target_next_day_up int",
+    )
+    write_market_csv(feats, f"{base}/features")
+    (row,) = read_market_csv(spark, f"{base}/features", "features").collect()
+    assert row.date == DAY + dt.timedelta(days=1) and row.ma_5 is None and row.target_next_day_up == 1
+    bench = spark.createDataFrame([("2024-01-02", 101.5, "^IDX")], "date string, close double, symbol string")
+    write_market_csv(bench, f"{base}/bench")
+    assert read_market_csv(spark, f"{base}/bench", "benchmarks").collect()[0].close == 101.5
+    with pytest.raises(ValueError):
+        read_market_csv(spark, f"{base}/bench", "quotes")
+
+
+def test_stamp_batch_and_date_layout(spark):
+    from marketlens.operators.loads import append_facts, stamp_batch
+
+    df = spark.createDataFrame([(20240102, 2), (20240101, 1)], "date_key int, symbol_key bigint")
+    stamped = stamp_batch(df, "features", "quote_feed", "2024-01-02T19:05:07").collect()
+    assert {r.batch_id for r in stamped} == {"features_20240102_190507"}
+    assert all(r.is_active and r.source_system == "quote_feed" for r in stamped)
+    path = os.path.join(tempfile.mkdtemp(prefix="facts-"), "fact")
+    append_facts(df, path)
+    append_facts(df, path)
+    assert spark.read.parquet(path).count() == 4
