@@ -116,7 +116,7 @@ def upsert_prices(
     return acted
 
 
-FEATURE_BUCKETS = 64
+FEATURE_BUCKETS = 1024
 
 
 def symbol_bucket(col: str = "symbol_code"):
@@ -127,10 +127,16 @@ def symbol_bucket(col: str = "symbol_code"):
 
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Write features laid out by symbol bucket, as a table this library
-    may later refresh in place."""
-    features.withColumn("symbol_bucket", symbol_bucket()).repartition(
+    may later refresh in place.
+
+    Rows are range-partitioned on (bucket, symbol): every write task takes a
+    contiguous slice, so tasks stay balanced however the buckets fill and
+    each writes files for only one or two buckets.
+    """
+    bucketed = features.withColumn("symbol_bucket", symbol_bucket())
+    bucketed.repartitionByRange("symbol_bucket", "symbol_code").write.partitionBy(
         "symbol_bucket"
-    ).write.partitionBy("symbol_bucket").parquet(path)
+    ).parquet(path)
     mark_owned(features.sparkSession, path)
 
 
@@ -155,7 +161,9 @@ def refresh_feature_buckets(
     fresh = refreshed.withColumn("symbol_bucket", symbol_bucket())
     staged_path = f"{path}_refresh_{uuid.uuid4().hex}"
     replacement = kept.unionByName(fresh.select(*kept.columns))
-    replacement.write.partitionBy("symbol_bucket").parquet(staged_path)
+    replacement.repartitionByRange("symbol_bucket", "symbol_code").write.partitionBy(
+        "symbol_bucket"
+    ).parquet(staged_path)
     (
         spark.read.schema(replacement.schema)
         .parquet(staged_path)
