@@ -23,11 +23,11 @@ from marketlens.operators import staging
 from marketlens.operators.indicators import active_feature_table
 from marketlens.operators.views import as_date
 from marketlens.plans.common import landing_clock, store_today, tables
-from marketlens.runtime import mark_owned, require_replaceable, run_folder
+from marketlens.runtime import mark_owned, path_exists, require_replaceable, run_folder
 from marketlens.sources.csv_files import write_market_csv
 
 
-def _clock_literal(spark: SparkSession, t, now):
+def _clock_literal(t, now):
     """``now`` as given, else the newest landing time as a scalar subquery."""
     if now is None:
         return landing_clock(t)
@@ -107,7 +107,7 @@ def upsert_prices(
     """
     out = out or run_folder(spark, "upsert_prices")
     t = tables(spark, root)
-    clock = _clock_literal(spark, t, now)
+    clock = _clock_literal(t, now)
     actions = loads.upsert_prices(t.bar_landing, t.stored_bars, t.listed_symbols, batch_id, clock)
     actions.write.parquet(f"{out}/actions")
     acted = spark.read.parquet(f"{out}/actions")
@@ -234,12 +234,9 @@ def promote_landed_batches(spark: SparkSession, root: str, out: str | None = Non
     out = out or run_folder(spark, "promote")
     t = tables(spark, root)
     log_path = f"{out}/promoted_batches"
-    landing = t.bar_landing
-    try:
-        done = spark.read.parquet(log_path)
-        pending = landing.where(~F.col("is_processed")).join(done, "batch_id", "left_anti")
-    except Exception:
-        pending = landing.where(~F.col("is_processed"))
+    pending = t.bar_landing.where(~F.col("is_processed"))
+    if path_exists(spark, log_path):
+        pending = pending.join(spark.read.parquet(log_path), "batch_id", "left_anti")
     staged = staging.latest_per_key(
         staging.valid_landing(pending).select(*staging.STAGED_COLUMNS)
     ).select(*staging.STAGED_COLUMNS)
@@ -366,7 +363,7 @@ def refresh_returns_mart(spark: SparkSession, root: str, now=None, out: str | No
     ``now`` defaults to the newest landing time."""
     out = out or f"{run_folder(spark, 'returns_mart')}/mart_returns"
     t = tables(spark, root)
-    mart = marts.returns_mart(t.stored_bars, _clock_literal(spark, t, now))
+    mart = marts.returns_mart(t.stored_bars, _clock_literal(t, now))
     require_replaceable(spark, out)
     (
         mart.repartitionByRange("date_key")

@@ -135,34 +135,41 @@ def top_bullish(
     return scr.top_bullish(latest_of(tables(spark, root), as_of, features_path=features_path), k)
 
 
-def _board_latest(t, listed, limit: int, as_of):
+def _board_latest(t, listed, limit: int, as_of, features_path=None):
     """Latest features of the first ``limit`` listed tickers only: the board's
-    symbols (at most ``limit`` rows) cut the bars before the feature job."""
+    symbols (at most ``limit`` rows) cut the input before the feature job."""
     first = listed.select("symbol_code").orderBy("symbol_code").limit(limit)
     ids = t.listed_symbols.join(F.broadcast(first), "symbol_code", "left_semi").select("symbol_id")
-    return latest_of(t, as_of, only=ids)
+    return latest_of(t, as_of, only=ids, features_path=features_path)
 
 
-def signal_board(spark: SparkSession, root: str, limit: int = 20, as_of=None) -> DataFrame:
+def signal_board(
+    spark: SparkSession, root: str, limit: int = 20, as_of=None, features_path: str | None = None
+) -> DataFrame:
     """The first listed tickers with their latest signal and BUY/SELL."""
     t = tables(spark, root)
     listed = views.list_symbols(t.listed_symbols, t.sector_dim)
-    return scr.signal_board(listed, _board_latest(t, listed, limit, as_of), limit)
+    return scr.signal_board(listed, _board_latest(t, listed, limit, as_of, features_path), limit)
 
 
-def dashboard_overview(spark: SparkSession, root: str, limit: int = 20, as_of=None) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, root: str, limit: int = 20, as_of=None, features_path: str | None = None
+) -> DataFrame:
     """Dashboard headline figures over the signal board."""
     t = tables(spark, root)
     listed = views.list_symbols(t.listed_symbols, t.sector_dim)
-    board = scr.signal_board(listed, _board_latest(t, listed, limit, as_of), limit)
+    board = scr.signal_board(listed, _board_latest(t, listed, limit, as_of, features_path), limit)
     return scr.dashboard_overview(board, listed)
 
 
-def sector_view(spark: SparkSession, root: str, sector: str = "technology") -> DataFrame:
+def sector_view(
+    spark: SparkSession, root: str, sector: str = "technology", features_path: str | None = None
+) -> DataFrame:
     """A sector page with each symbol's latest label and the sector's counts;
-    only that sector's bars enter the feature job."""
+    only that sector's symbols are computed or read."""
     t = tables(spark, root)
-    return scr.sector_view(latest_of(t, only=sector_symbols(t, sector)), sector)
+    latest = latest_of(t, only=sector_symbols(t, sector), features_path=features_path)
+    return scr.sector_view(latest, sector)
 
 
 def market_data_view(

@@ -12,24 +12,28 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name a shared file system. Only when it is
     unset on a local master (tests, a laptop) is a private folder created
-    and registered as the checkpoint folder.
+    for this session and registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    context = id(spark.sparkContext)
+    if context not in _LOCAL_ROOTS:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="marketlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        _LOCAL_ROOTS[context] = tempfile.mkdtemp(prefix="marketlens-ckpt-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[context])
+    return _LOCAL_ROOTS[context]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -92,3 +96,10 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     folder = marker.getParent()
     if fs.exists(folder) and not fs.exists(marker):
         raise PermissionError(f"{path} exists and was not written by marketlens; not replacing it")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
