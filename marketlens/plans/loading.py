@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,12 +132,20 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 
     Rows are range-partitioned on (bucket, symbol): every write task takes a
     contiguous slice, so tasks stay balanced however the buckets fill and
-    each writes files for only one or two buckets.
+    each writes files for only one or two buckets. The range bounds are
+    sampled from the computed rows, so those are kept on local disk for the
+    write instead of running the feature job twice; a lost block is
+    recomputed from its lineage.
     """
-    bucketed = features.withColumn("symbol_bucket", symbol_bucket())
-    bucketed.repartitionByRange("symbol_bucket", "symbol_code").write.partitionBy(
-        "symbol_bucket"
-    ).parquet(path)
+    bucketed = features.withColumn("symbol_bucket", symbol_bucket()).persist(
+        StorageLevel.DISK_ONLY
+    )
+    try:
+        bucketed.repartitionByRange("symbol_bucket", "symbol_code").write.partitionBy(
+            "symbol_bucket"
+        ).parquet(path)
+    finally:
+        bucketed.unpersist()
     mark_owned(features.sparkSession, path)
 
 
