@@ -19,7 +19,7 @@ from marketlens.functions.scalars import date_key, intraday_range_pct
 from marketlens.operators.staging import latest_per_key, quarantine_bad_bars, valid_landing
 from marketlens.operators.views import sector_dim
 from marketlens.operators.ranking import global_row_number
-from marketlens.runtime import broadcast_if_small
+from marketlens.runtime import broadcast_if_small, computed_once
 
 PRICE_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
@@ -358,4 +358,5 @@ def append_facts(facts: DataFrame, path: str, date_col: str = "date_key", key_co
     range-partitioned and sorted, so date filters skip files and row groups.
     Appends never de-duplicate; load keys the table lacks first."""
     order = [date_col] + ([key_col] if key_col else [])
-    facts.repartitionByRange(date_col).sortWithinPartitions(*order).write.mode("append").parquet(path)
+    with computed_once(facts) as rows:
+        rows.repartitionByRange(date_col).sortWithinPartitions(*order).write.mode("append").parquet(path)

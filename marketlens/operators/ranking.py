@@ -4,8 +4,10 @@
 task. Here the rows are range-partitioned and sorted on the order keys,
 each row gets its position inside its partition, and a prefix sum over the
 per-partition counts (one row per partition, a bounded table) turns those
-positions into global ranks. The tagged rows are checkpointed first so the
-partition layout the counts describe is the one the ranks are read from.
+positions into global ranks. The input is kept on disk while the range
+bounds are sampled and the rows moved, and the tagged rows are checkpointed
+so the partition layout the counts describe is the one the ranks are read
+from.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.runtime import cut_lineage
+from marketlens.runtime import computed_once, cut_lineage
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -23,13 +25,13 @@ def global_row_number(df: DataFrame, order_cols, name: str = "row_number") -> Da
     """``df`` with a column ``name``: the 1-based position of each row in the
     order of ``order_cols`` (ascending). Ties keep an arbitrary order."""
     order_cols = list(order_cols)
-    tagged = (
-        df.repartitionByRange(*order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
-    tagged = cut_lineage(tagged)
+    with computed_once(df) as rows:
+        tagged = cut_lineage(
+            rows.repartitionByRange(*order_cols)
+            .sortWithinPartitions(*order_cols)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_mono", F.monotonically_increasing_id())
+        )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

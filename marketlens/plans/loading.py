@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,13 @@ from marketlens.operators import staging
 from marketlens.operators.indicators import active_feature_table
 from marketlens.operators.views import as_date
 from marketlens.plans.common import landing_clock, store_today, tables
-from marketlens.runtime import mark_owned, path_exists, require_replaceable, run_folder
+from marketlens.runtime import (
+    computed_once,
+    mark_owned,
+    path_exists,
+    require_replaceable,
+    run_folder,
+)
 from marketlens.sources.csv_files import write_market_csv
 
 
@@ -137,15 +142,10 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     write instead of running the feature job twice; a lost block is
     recomputed from its lineage.
     """
-    bucketed = features.withColumn("symbol_bucket", symbol_bucket()).persist(
-        StorageLevel.DISK_ONLY
-    )
-    try:
+    with computed_once(features.withColumn("symbol_bucket", symbol_bucket())) as bucketed:
         bucketed.repartitionByRange("symbol_bucket", "symbol_code").write.partitionBy(
             "symbol_bucket"
         ).parquet(path)
-    finally:
-        bucketed.unpersist()
     mark_owned(features.sparkSession, path)
 
 
@@ -374,12 +374,13 @@ def refresh_returns_mart(spark: SparkSession, root: str, now=None, out: str | No
     t = tables(spark, root)
     mart = marts.returns_mart(t.stored_bars, _clock_literal(t, now))
     require_replaceable(spark, out)
-    (
-        mart.repartitionByRange("date_key")
-        .sortWithinPartitions("date_key", "symbol_code")
-        .write.mode("overwrite")
-        .parquet(out)
-    )
+    with computed_once(mart) as rows:
+        (
+            rows.repartitionByRange("date_key")
+            .sortWithinPartitions("date_key", "symbol_code")
+            .write.mode("overwrite")
+            .parquet(out)
+        )
     mark_owned(spark, out)
     return spark.read.parquet(out)
 
