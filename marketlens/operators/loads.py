@@ -18,7 +18,6 @@ from marketlens.functions.cleaning import to_decimal
 from marketlens.functions.scalars import date_key, intraday_range_pct
 from marketlens.operators.staging import latest_per_key, quarantine_bad_bars, valid_landing
 from marketlens.operators.views import sector_dim
-from marketlens.operators.ranking import global_row_number
 from marketlens.runtime import broadcast_if_small, computed_once
 
 PRICE_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -161,7 +160,9 @@ def apply_upsert(bars: DataFrame, actions: DataFrame, now) -> DataFrame:
     """The price store with inserts and updates applied: updated rows take
     the new OHLCV and batch id, inserts become active rows created ``now``
     with price ids after the current maximum; stored is_active and
-    created_at are never touched."""
+    created_at are never touched. New ids need only be unique and above
+    the current maximum (ids are sparse), so they come from each task's
+    own id range without ranking the inserts."""
     now = _ts(now)
     changes = actions.where(F.col("action").isin("insert", "update"))
     upd = changes.where(F.col("action") == "update").select(
@@ -180,9 +181,8 @@ def apply_upsert(bars: DataFrame, actions: DataFrame, now) -> DataFrame:
     )
     inserts = changes.where(F.col("action") == "insert")
     base = bars.agg(F.coalesce(F.max("price_id"), F.lit(0)).cast("long")).scalar()
-    ranked = global_row_number(inserts, ["symbol_id", "price_date"], "_rank")
-    new_rows = ranked.select(
-        (base + F.col("_rank")).alias("price_id"),
+    new_rows = inserts.select(
+        (base + F.monotonically_increasing_id() + 1).alias("price_id"),
         "symbol_id",
         "symbol_code",
         "price_date",
@@ -313,16 +313,14 @@ def land_raw_batch(
     """A delivery as landing rows: every value unchanged, stamped with the
     batch id, source system, landing time and ``is_processed = false``.
 
-    landing_id continues after the largest id in use: the offset is a
-    scalar subquery and each row adds its parallel global position.
+    landing_id continues after the largest id in use (a scalar subquery);
+    each task adds ids from its own range, so ids are unique and sparse
+    without ranking the delivery.
     """
     now = _ts(now)
     base = landing.agg(F.coalesce(F.max("landing_id"), F.lit(0)).cast("long")).scalar()
-    ranked = global_row_number(
-        delivery.withColumn("_seq", F.monotonically_increasing_id()), ["_seq"], "_pos"
-    )
-    return ranked.select(
-        (base + F.col("_pos")).alias("landing_id"),
+    return delivery.select(
+        (base + F.monotonically_increasing_id() + 1).alias("landing_id"),
         "symbol_code",
         "price_date",
         "open_price",

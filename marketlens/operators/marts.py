@@ -112,8 +112,13 @@ def changed_features(old_bars: DataFrame, new_bars: DataFrame, affected: DataFra
         scoped = bars.join(affected, "symbol_code", "left_semi")
         return ind.active_feature_table(scoped)
 
-    new = feats(new_bars)
-    old = feats(old_bars).select(
+    return diff_features(feats(new_bars), feats(old_bars))
+
+
+def diff_features(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Rows of ``new`` that have no row in ``old`` or whose feature values
+    differ (NULL against non-NULL, or by more than 1e-9 relative)."""
+    old = old.select(
         "symbol_code", "price_date", *[F.col(c).alias(f"_o_{c}") for c in RECOMPUTED_COLUMNS],
         F.lit(True).alias("_had_row"),
     )

@@ -212,9 +212,14 @@ def recompute_after_corrections(
     new_store = loads.apply_upsert(t.stored_bars, acted, clock)
     table = f"{out}/price_features"
     write_feature_table(active_feature_table(t.stored_bars), table)
-    changed = marts.changed_features(t.stored_bars, new_store, affected)
-    changed.write.parquet(f"{out}/refreshed_features")
-    refreshed = active_feature_table(new_store.join(affected, "symbol_code", "left_semi"))
+    # The affected symbols' new features are computed once and serve both
+    # the change report and the refresh of their buckets.
+    active_feature_table(new_store.join(affected, "symbol_code", "left_semi")).write.parquet(
+        f"{out}/affected_features"
+    )
+    refreshed = spark.read.parquet(f"{out}/affected_features")
+    old = spark.read.parquet(table).join(affected, "symbol_code", "left_semi")
+    marts.diff_features(refreshed, old).write.parquet(f"{out}/refreshed_features")
     refresh_feature_buckets(spark, table, refreshed, affected)
     return spark.read.parquet(f"{out}/refreshed_features")
 
