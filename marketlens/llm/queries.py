@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, languages, mixing, personal_data, quality, token_counts
+from marketlens.llm import (
+    bpe, languages, main_text, mixing, personal_data, quality, token_counts, vector_search,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +90,17 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text", "source", "lang")
     docs = docs.withColumn("topic", mixing.topic_of(F.col("text")))
     return mixing.mix(docs, mixing.BALANCED).drop("text")
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page, without the page's furniture."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product."""
+    vectors = _table(spark, root, "embeddings").select(
+        "vec_id", vector_search.scaled_components(F.col("embedding")).alias("components")
+    )
+    return vector_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
