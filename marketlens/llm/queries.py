@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, languages, main_text, mixing, personal_data, quality, token_counts, vector_search,
+    bpe, languages, main_text, mixing, near_duplicates, personal_data,
+    quality, repeated_passages, token_counts, vector_search,
 )
 
 
@@ -104,3 +105,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", vector_search.scaled_components(F.col("embedding")).alias("components")
     )
     return vector_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shingle count and the group of near copies it is in."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs)
+
+
+def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that
+    earlier documents have, as a checksum."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    left = repeated_passages.remove_repeated_passages(docs)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
