@@ -70,7 +70,7 @@ def split_words(text: str) -> list[str]:
 
 
 SHORT = 64  # words of more bytes are merged with a heap
-REMEMBERED = 1_000_000  # words whose ids a worker keeps, about 120 MB
+REMEMBERED = 250_000  # words whose ids a worker keeps, about 40 MB
 NO_MERGE = 1 << 30
 
 
@@ -241,7 +241,7 @@ def encoded(df: DataFrame, text: Column, vocabulary: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = loaded(shared.value)
         for batch in batches:
-            for block in row_blocks(batch):
+            for block in row_blocks(batch, most_bytes=1 << 20):
                 yield pa.array(words.encode(block.to_pylist()), pa.binary())
 
     return encode(text)

@@ -89,7 +89,7 @@ def count_section_tokens(
         sizes = np.array([len(b) for b in words.bytes_of])
         for texts, spans in batches:
             first = 0
-            for block in row_blocks(texts):
+            for block in row_blocks(texts, most_bytes=1 << 20):
                 out = []
                 rows = block.to_pylist()
                 for body, ids, own in zip(rows, words.encode(rows), spans.slice(first, len(block)).to_pylist(), strict=True):
