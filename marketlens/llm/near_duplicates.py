@@ -29,6 +29,7 @@ from marketlens.runtime import run_folder
 
 SHINGLE = 5
 FRAGMENTS = 4  # ranges of the global order
+PARITY_WORDS = 8  # of 64 bits
 BROADCAST_ROWS = 1_000_000  # of one number each, 16 MB
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -99,13 +100,17 @@ def _hashed(struct: str, fields):
 
 
 def _summaries(sets: list[np.ndarray]) -> pa.Array:
-    """Size, fingerprint and prefix: 20 % of the set, one, and another 10 %."""
+    """Size, fingerprint, prefix (20 % of the set, one, and another 10 %), and
+    for each of 512 bins whether it has an odd number of the hashes."""
     sizes = np.array([len(s) for s in sets], np.int64)
     prints = [int(_mixed(s.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
     prefixes = [s[: len(s) * 20 // 100 + 1 + len(s) * 10 // 100] for s in sets]
+    bins = 64 * PARITY_WORDS
+    odd = [np.packbits(np.bincount(s & (bins - 1), minlength=bins) & 1).view(np.int64) for s in sets]
+    hashes = pa.list_(pa.int64())
     return pa.StructArray.from_arrays(
-        [pa.array(sizes), pa.array(prints, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-        ["n", "print", "prefix"],
+        [pa.array(sizes), pa.array(prints, pa.int64()), pa.array(prefixes, hashes), pa.array(odd, hashes)],
+        ["n", "print", "prefix", "parity"],
     )
 
 
@@ -169,11 +174,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     whole numbers; rows of one key are documents of their own with that key.
     """
     percent = 80
-    summary = _hashed("struct<n:bigint,print:bigint,prefix:array<bigint>>", _summaries)
+    summary = _hashed("struct<n:bigint,print:bigint,prefix:array<bigint>,parity:array<bigint>>", _summaries)
     sets = docs.select(F.col(key).alias("key"), summary(F.col(text)).alias("s")).select("key", "s.*")
     sets = _stored(sets, "shingle_sets")
     classes = sets.where("n > 0").groupBy("print").agg(
-        F.min("key").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
+        F.min("key").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.first("parity").alias("parity"),
     )
 
     # Hashes that other classes' prefixes have too, and classes with enough of them.
@@ -215,18 +221,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = _stored(_linked(pairs, fragments, percent), "leader_links")
     groups = connected_components(links)
 
-    # Pairs that the leaders left apart and that share enough if all that recurs is shared.
-    parted = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Pairs that the leaders left apart. Two sets differ in at least as many
+    # hashes as bins whose parity differs, which rules most others out.
+    parted = met.join(classes.select("id", "parity"), "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = F.min("component").over(own) != F.max("component").over(own)
     parted = _stored(parted.withColumn("mixed", mixed).where("mixed"), "parted")
     a, b = (
-        parted.select("hash", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "recurring", "component")])
+        parted.select("hash", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "recurring", "component", "parity")])
         for side in "ab"
     )
+    differing = sum(
+        F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)
+    )
     apart = (
         a.join(b, "hash")
         .where("id_a < id_b and component_a != component_b")
         .where((100 + percent) * F.least("recurring_a", "recurring_b") >= percent * (F.col("n_a") + F.col("n_b")))
+        .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     )
     more = _linked(_stored(apart, "apart"), fragments, percent)
