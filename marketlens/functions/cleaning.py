@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 PRICE_TYPE = "decimal(12,4)"
 MAX_CODE_LENGTH = 10
 # A delivered date is YYYY-MM-DD, optionally with a midnight time part.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 
 def col_of(c) -> Column:
@@ -31,8 +31,8 @@ def nan_to_null(c) -> Column:
 
 
 def normalize_code(c) -> Column:
-    """Ticker as the loaders key it: trimmed of spaces and upper-cased."""
-    return F.upper(F.trim(col_of(c)))
+    """Ticker as the loaders key it: trimmed of white space and upper-cased."""
+    return F.upper(F.trim(col_of(c), F.lit(" \t\n\r\x0b\x0c")))
 
 
 def parse_price_date(c) -> Column:

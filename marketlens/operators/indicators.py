@@ -107,16 +107,23 @@ def with_ema_lines(
     slow: int = 26,
     signal: int = 9,
     block_rows: int = 4096,
-    warmup_rows: int = 1024,
+    warmup_rows: int | None = None,
 ) -> DataFrame:
     """Add ema_fast, ema_slow, macd and macd_signal to every bar.
 
     ``e_1 = x_1``, ``e_t = a * x_t + (1 - a) * e_(t-1)``, ``a = 2 / (span + 1)``;
     no warm-up NULLs and no bias correction. macd_signal is the EMA of the
     unrounded macd, so both are 0 on a symbol's first row.
+
+    Long histories are worked through in blocks. Each block first runs over
+    ``warmup_rows`` rows before it, 20 times the longest span by default, after
+    which the start weighs less than a double can hold; fewer are refused.
     """
-    if not 0 < warmup_rows <= block_rows:
-        raise ValueError("warmup_rows must lie in (0, block_rows]")
+    least = 20 * (max(fast, slow, signal) + 1)
+    warmup_rows = least if warmup_rows is None else warmup_rows
+    if warmup_rows < least:
+        raise ValueError(f"spans up to {max(fast, slow, signal)} need {least} warm-up rows")
+    block_rows = max(block_rows, warmup_rows)
     row = F.row_number().over(symbol_order()) - 1
     staged = bars.withColumn("_row", row).withColumn("_close", F.col(close).cast("double"))
     block = F.floor(F.col("_row") / block_rows).cast("long")
@@ -139,6 +146,12 @@ def with_ema_lines(
     )
 
 
+def exponential_average(bars: DataFrame, column: str, span: int, into: str = "ema") -> DataFrame:
+    """``bars`` with the exponential average of any numeric ``column`` in ``into``."""
+    lines = with_ema_lines(bars, column, fast=span, slow=span, signal=1)
+    return lines.withColumnRenamed("ema_fast", into).drop("ema_slow", "macd", "macd_signal")
+
+
 # ---------------------------------------------------------------------------
 # The feature table
 
@@ -220,7 +233,7 @@ def feature_table(
     carry: tuple[str, ...] = (),
     close: str = "close_price",
     block_rows: int = 4096,
-    warmup_rows: int = 1024,
+    warmup_rows: int | None = None,
 ) -> DataFrame:
     """Every indicator and the next-day label for each bar.
 

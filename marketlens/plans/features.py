@@ -66,6 +66,14 @@ def macd_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def exponential_average(
+    spark: SparkSession, root: str, column: str = "close_price", span: int = 200
+) -> DataFrame:
+    """Exponential average of one price or volume column over any span."""
+    bars = ind.active_bars(tables(spark, root).stored_bars).select("symbol_code", "price_date", column)
+    return ind.exponential_average(bars, column, span).select("symbol_code", "price_date", "ema")
+
+
 def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
     """Returns over 5, 20 and 60 rows back, across year ends."""
     bars = ind.active_bars(tables(spark, root).stored_bars)
