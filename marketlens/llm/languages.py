@@ -64,19 +64,29 @@ class LanguageModel:
         return grams @ self.weights / size
 
 
+def _unit_rows(packed: np.ndarray) -> np.ndarray:
+    """Presence vectors of length 1 from rows of packed bits."""
+    grams = np.unpackbits(packed, axis=1).astype(np.float32)
+    return grams / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
+
+
 def fit_regressions(
-    grams: np.ndarray, languages: list[str], landmarks: int, ridge: float
+    packed: np.ndarray, languages: list[str], landmarks: int, ridge: float
 ) -> LanguageModel:
-    """One-versus-rest kernel ridge regressions on Nystroem features."""
+    """One-versus-rest kernel ridge regressions on Nystroem features.
+
+    ``packed`` has a row of presence bits per text. They are unpacked a block
+    at a time, so only the landmarks are held as numbers.
+    """
     names = tuple(sorted(set(languages)))
     if not names:
         return LanguageModel((), np.zeros((SLOTS, 0), np.float32))
-    unit = grams / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1))
-    chosen = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
+    chosen = _unit_rows(packed[np.linspace(0, len(packed) - 1, min(landmarks, len(packed))).astype(int)])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     sound = values > 1e-6 * values[-1]
     whiten = vectors[:, sound] / np.sqrt(values[sound])
-    features = (unit @ chosen.T) @ whiten
+    blocks = range(0, len(packed), BLOCK_ROWS)
+    features = np.concatenate([_unit_rows(packed[i : i + BLOCK_ROWS]) @ chosen.T for i in blocks]) @ whiten
     targets = np.array(languages)[:, None] == np.array(names)[None, :]
     solved = np.linalg.solve(
         features.T @ features + ridge * np.eye(features.shape[1]), features.T @ targets
@@ -104,7 +114,7 @@ def train_language_model(
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = usable.groupBy(lang).count().collect()
     if not counts:
-        return fit_regressions(np.zeros((0, SLOTS), np.float32), [], landmarks, ridge)
+        return fit_regressions(np.zeros((0, SLOTS // 8), np.uint8), [], landmarks, ridge)
     share = F.create_map(
         *[F.lit(x) for r in counts for x in (r[lang], min(1.0, rows_per_language / r["count"]))]
     )
@@ -126,9 +136,8 @@ def train_language_model(
     rows.sort()
     # Landmarks are taken at even steps: a shuffle with a fixed seed mixes languages evenly.
     order = np.random.default_rng(0).permutation(len(rows))
-    grams = np.array([np.frombuffer(rows[i]["grams"], np.uint8) for i in order], np.uint8)
-    grams = np.unpackbits(grams.reshape(len(rows), SLOTS // 8), axis=1).astype(np.float32)
-    return fit_regressions(grams, [rows[i]["lang"] for i in order], landmarks, ridge)
+    packed_rows = np.array([np.frombuffer(rows[i]["grams"], np.uint8) for i in order], np.uint8)
+    return fit_regressions(packed_rows.reshape(len(rows), SLOTS // 8), [rows[i]["lang"] for i in order], landmarks, ridge)
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
