@@ -56,7 +56,7 @@ def insert_new_prices(landing: DataFrame, bars: DataFrame, symbols: DataFrame) -
     inserts nothing.
     """
     incoming = valid_landing(landing).select(
-        "symbol_code", "price_date", *PRICE_VALUES, "batch_id", "landed_at", "landing_id"
+        "symbol_code", "price_date", *PRICE_VALUES, "batch_id", "source_system", "landed_at", "landing_id"
     )
     first = latest_per_key(incoming, earliest=True)
     keyed = first.join(
@@ -64,7 +64,24 @@ def insert_new_prices(landing: DataFrame, bars: DataFrame, symbols: DataFrame) -
     )
     stored_keys = stored_matches(bars, keyed, ["symbol_id", "price_date"], first)
     return keyed.join(stored_keys, ["symbol_id", "price_date"], "left_anti").select(
-        "symbol_id", "symbol_code", "price_date", *PRICE_VALUES, "batch_id"
+        "symbol_id", "symbol_code", "price_date", *PRICE_VALUES, "batch_id", "source_system"
+    )
+
+
+def as_store_rows(inserts: DataFrame, bars: DataFrame, now) -> DataFrame:
+    """Inserts with every column of the price store ``bars``: active rows
+    created ``now``, with price ids above the largest in use. Ids are sparse,
+    so each task takes them from its own range. Columns the inserts lack are null."""
+    base = bars.agg(F.coalesce(F.max("price_id"), F.lit(0)).cast("long")).scalar()
+    rows = inserts.withColumns(
+        {
+            "price_id": base + F.monotonically_increasing_id() + 1,
+            "created_at": F.lit(now).cast("timestamp_ntz"),
+            "is_active": F.lit(True),
+        }
+    )
+    return rows.select(
+        *[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in bars.schema]
     )
 
 
@@ -98,7 +115,7 @@ def incoming_latest(landing: DataFrame, unprocessed_only: bool = True) -> DataFr
     (code, date): greatest landed_at, then landing_id."""
     rows = landing.where(~F.col("is_processed")) if unprocessed_only else landing
     valid = valid_landing(rows).select(
-        "symbol_code", "price_date", *PRICE_VALUES, "batch_id", "landed_at", "landing_id"
+        "symbol_code", "price_date", *PRICE_VALUES, "batch_id", "source_system", "landed_at", "landing_id"
     )
     return latest_per_key(valid)
 
@@ -153,6 +170,7 @@ def upsert_prices(
         *values,
         F.when(takes_new, F.lit(batch_id)).alias("batch_id"),
         F.when(takes_new, F.lit(now)).cast("timestamp_ntz").alias("updated_at"),
+        F.when(takes_new, F.col("source_system")).alias("source_system"),
     )
 
 
@@ -180,18 +198,7 @@ def apply_upsert(bars: DataFrame, actions: DataFrame, now) -> DataFrame:
         ]
     )
     inserts = changes.where(F.col("action") == "insert")
-    base = bars.agg(F.coalesce(F.max("price_id"), F.lit(0)).cast("long")).scalar()
-    new_rows = inserts.select(
-        (base + F.monotonically_increasing_id() + 1).alias("price_id"),
-        "symbol_id",
-        "symbol_code",
-        "price_date",
-        *PRICE_VALUES,
-        "batch_id",
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
-        F.lit(True).alias("is_active"),
-    )
-    return updated.unionByName(new_rows, allowMissingColumns=True).select(*bars.columns)
+    return updated.unionByName(as_store_rows(inserts, bars, now))
 
 
 def build_fact_prices(staged: DataFrame, symbols: DataFrame, sectors: DataFrame) -> DataFrame:

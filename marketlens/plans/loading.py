@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import dimensions as dims
@@ -82,19 +82,25 @@ def unknown_tickers(spark: SparkSession, root: str) -> DataFrame:
 def insert_new_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Idempotent insert of landed bars for keys the store lacks.
 
-    The inserted rows are appended as a new part of the store under
-    ``out``; the outcome counts (inserted, already present, unknown symbol,
-    rejected) are written beside them. Running again against the store plus
-    that part inserts nothing.
+    The inserted rows are complete store rows, appended as a new part of the
+    store under ``out``; the outcome counts (inserted, already present,
+    unknown symbol, rejected) are written beside them. Each run has its own
+    part and report. Earlier runs' rows count as stored, so running again
+    with the same ``out`` inserts and returns nothing.
     """
     out = out or run_folder(spark, "insert_prices")
+    added, run = f"{out}/stored_bars_added", f"run={uuid.uuid4().hex}"
     t = tables(spark, root)
-    inserted = loads.insert_new_prices(t.bar_landing, t.stored_bars, t.listed_symbols)
-    inserted.write.mode("append").parquet(f"{out}/stored_bars_added")
-    loads.insert_outcomes(t.bar_landing, t.stored_bars, t.listed_symbols).write.parquet(
-        f"{out}/report"
+    store = t.stored_bars
+    if path_exists(spark, added):
+        store = store.unionByName(spark.read.schema(store.schema).parquet(f"{added}/run=*"))
+    inserted = loads.insert_new_prices(t.bar_landing, store, t.listed_symbols)
+    outcomes = loads.insert_outcomes(t.bar_landing, store, t.listed_symbols)
+    outcomes.write.parquet(f"{out}/report/{run}")
+    loads.as_store_rows(inserted, store, landing_clock(t)).write.parquet(f"{added}/{run}")
+    return spark.read.parquet(f"{added}/{run}").select(
+        "symbol_id", "symbol_code", "price_date", *loads.PRICE_VALUES, "batch_id"
     )
-    return spark.read.parquet(f"{out}/stored_bars_added")
 
 
 def upsert_prices(
@@ -119,7 +125,7 @@ def upsert_prices(
     acted = spark.read.parquet(f"{out}/actions")
     acted.groupBy("action").count().write.parquet(f"{out}/report")
     loads.apply_upsert(t.stored_bars, acted, clock).write.parquet(f"{out}/stored_bars")
-    return acted
+    return acted.drop("source_system")
 
 
 FEATURE_BUCKETS = 1024
@@ -267,18 +273,24 @@ def build_fact_features(spark: SparkSession, root: str, out: str | None = None)
     """Feature facts at storage precision, appended to the feature fact
     table; rows whose values do not fit are counted as rejected.
 
-    The features are computed once and only the fitting rows are written;
-    as there is one feature row per active bar, the rejected count is the
-    active bar count minus the rows written.
+    Only keys the table lacks are written, so running again with the same
+    ``out`` adds nothing. The features are computed once: their rejected rows
+    are counted while the others are written, and reported per run.
     """
     out = out or run_folder(spark, "fact_features")
     t = tables(spark, root)
     typed = loads.typed_feature_facts(active_feature_table(t.stored_bars, carry=("symbol_id",)))
-    typed.where("fits").drop("fits").write.mode("append").parquet(f"{out}/fact_features")
-    facts = spark.read.parquet(f"{out}/fact_features")
-    active = t.stored_bars.where("is_active").agg(F.count(F.lit(1))).scalar()
-    facts.agg((active - F.count(F.lit(1))).alias("rejected")).write.parquet(f"{out}/report")
-    return facts
+    rejected = Observation()
+    facts = typed.observe(rejected, F.count_if(~F.col("fits")).alias("rejected")).where("fits").drop("fits")
+    table = f"{out}/fact_features"
+    if path_exists(spark, table):
+        present = spark.read.parquet(table).select("symbol_key", "date_key")
+        facts = facts.join(present, ["symbol_key", "date_key"], "left_anti").select(*facts.columns)
+    facts.write.mode("append").parquet(table)
+    spark.createDataFrame([(rejected.get["rejected"],)], "rejected bigint").write.parquet(
+        f"{out}/report/run={uuid.uuid4().hex}"
+    )
+    return spark.read.parquet(table)
 
 
 def build_fact_benchmarks(spark: SparkSession, root: str, today=None) -> DataFrame:
