@@ -7,11 +7,11 @@ length of neighbours (a positional Burrows-Wheeler transform). Neighbours that
 agree on 50 symbols are equal passages.
 
 One collection of all texts would need as many rounds as the longest text has
-bytes. So texts are cut where a passage's smallest 16-byte gram changes. The cut
+bytes. So texts are cut where a passage's smallest 8-byte gram changes. The cut
 depends on the passage alone: equal passages land in the same partition and,
-aligned on that gram, in the same column. 84 rounds are then enough, and each
-partition works through its strings in one sequential pass. Most grams of that
-length occur in one document only, whose strings need no comparison.
+aligned on that gram, in the same column. 92 rounds are then enough, and each
+partition works through its strings in one sequential pass. Strings whose
+gram occurs in one document only need no comparison.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE = 50
-GRAM = 16
+GRAM = 8
 LEADS = PASSAGE - GRAM + 1  # places of the gram in a passage
 COLUMNS = LEADS - 1 + PASSAGE  # grams start in column LEADS - 1
 PIECE = 1 << 20  # bytes of a text cut at a time
@@ -36,7 +36,7 @@ _PIECES = "gram long, doc long, start long, lead int, piece binary"
 
 
 def cut_pieces(text: bytes, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Checksum of the gram, first passage, number of passages and place of the gram in the
+    """Gram, first passage, number of passages and place of the gram in the
     first passage, for each run of passages with the same smallest gram."""
     data = np.frombuffer(text, np.uint8).astype(np.uint64)
     gram = data
@@ -44,9 +44,7 @@ def cut_pieces(text: bytes, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np
         gram = gram[:-n] | gram[n:] << np.uint64(8 * n)
     mixed = gram * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = mixed[: -GRAM // 2] + (mixed[GRAM // 2 :] ^ mixed[GRAM // 2 :] >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    least = mixed & ~np.uint64(0xFFFFFF) | np.arange(len(mixed), dtype=np.uint64)
+    least = mixed & ~np.uint64(0xFFFFFF) | np.arange(len(gram), dtype=np.uint64)
     width = 1
     while width < LEADS:
         step = min(width, LEADS - width)
@@ -54,7 +52,7 @@ def cut_pieces(text: bytes, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np
         width += step
     at = (least & np.uint64(0xFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    return mixed[at[first]].view(np.int64), first + offset, np.diff(first, append=len(at)), at[first] - first
+    return gram[at[first]].view(np.int64), first + offset, np.diff(first, append=len(at)), at[first] - first
 
 
 def seen_before(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
