@@ -7,11 +7,15 @@ length of neighbours (a positional Burrows-Wheeler transform). Neighbours that
 agree on 50 symbols are equal passages.
 
 One collection of all texts would need as many rounds as the longest text has
-bytes. So texts are cut where a passage's smallest 8-byte gram changes. The cut
+bytes. So texts are cut where a passage's smallest 12-byte gram changes. The cut
 depends on the passage alone: equal passages land in the same partition and,
-aligned on that gram, in the same column. 92 rounds are then enough, and each
+aligned on that gram, in the same column. 88 rounds are then enough, and each
 partition works through its strings in one sequential pass. Strings whose
 gram occurs in one document only need no comparison.
+
+Strings overlap, so together they hold 3.6 times the texts' bytes. They cross
+the network in compressed blocks, one per partition and some megabytes of text,
+and are sorted where they arrive.
 """
 
 from __future__ import annotations
@@ -24,27 +28,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE = 50
-GRAM = 8
+GRAM = 12
 LEADS = PASSAGE - GRAM + 1  # places of the gram in a passage
 COLUMNS = LEADS - 1 + PASSAGE  # grams start in column LEADS - 1
 PIECE = 1 << 20  # bytes of a text cut at a time
 ROWS_AT_ONCE = 100_000
-PARTITION_BYTES = 32 << 20
+PARTITION_BYTES = 64 << 20  # of strings
+BLOCK_BYTES = 8 << 20  # of text whose strings are packed together
 CARRIED = -1  # start of a string whose runs were reported in an earlier turn
 
 _PIECES = "gram long, doc long, start long, lead int, piece binary"
+_PACKED = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("lead", pa.int32()), ("piece", pa.binary())])
+
+
+def mixed(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash of grams, given as their first eight and last four bytes."""
+    both = low * np.uint64(0x9E3779B97F4A7C15) + high * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (both ^ both >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def cut_pieces(text: bytes, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Gram, first passage, number of passages and place of the gram in the
     first passage, for each run of passages with the same smallest gram."""
     data = np.frombuffer(text, np.uint8).astype(np.uint64)
-    gram = data
-    for n in (1, 2, 4):
-        gram = gram[:-n] | gram[n:] << np.uint64(8 * n)
-    mixed = gram * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
-    least = mixed & ~np.uint64(0xFFFFFF) | np.arange(len(gram), dtype=np.uint64)
+    two = data[:-1] | data[1:] << np.uint64(8)
+    four = two[:-2] | two[2:] << np.uint64(16)
+    eight = four[:-4] | four[4:] << np.uint64(32)
+    gram = mixed(eight[:-4], four[8:])
+    least = gram & ~np.uint64(0xFFFFFF) | np.arange(len(gram), dtype=np.uint64)
     width = 1
     while width < LEADS:
         step = min(width, LEADS - width)
@@ -55,6 +66,44 @@ def cut_pieces(text: bytes, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np
     return gram[at[first]].view(np.int64), first + offset, np.diff(first, append=len(at)), at[first] - first
 
 
+def pack(texts: list[tuple[int, int, bytes]], parts: int) -> pa.RecordBatch:
+    """The pieces of (document, offset, text) rows as one compressed block for
+    each of ``parts`` partitions that has some. Grams are left out."""
+    cuts, own = [], []
+    for doc, offset, text in texts:
+        gram, start, count, lead = cut_pieces(text, offset)
+        cuts.append((gram, np.full(len(gram), doc), start, lead.astype(np.int32)))
+        first = start - offset
+        own += [text[a:b] for a, b in zip(first.tolist(), (first + count + PASSAGE - 1).tolist(), strict=True)]
+    gram, doc, start, lead = (np.concatenate(c) for c in zip(*cuts, strict=True))
+    # The smallest grams have small leading bits; the last 32 are even.
+    part = (gram & 0xFFFFFFFF) % parts
+    order = np.argsort(part, kind="stable")
+    rows = pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(lead), pa.array(own, pa.binary())], schema=_PACKED)
+    rows = rows.take(pa.array(order))
+    filled, first = np.unique(part[order], return_index=True)
+    blocks = [rows.slice(a, n).serialize() for a, n in zip(first.tolist(), np.diff(first, append=len(order)).tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(filled.astype(np.int32)),
+            pa.array([b.size for b in blocks], pa.int64()),
+            pa.array([pa.compress(b, "zstd", asbytes=True) for b in blocks], pa.binary()),
+        ],
+        ["part", "size", "block"],
+    )
+
+
+def unpack(block: bytes, size: int) -> pa.RecordBatch:
+    """The pieces of a block with their grams."""
+    rows = pa.ipc.read_record_batch(pa.decompress(block, size, "zstd"), _PACKED)
+    _, offsets, data = rows["piece"].buffers()
+    at = np.frombuffer(offsets, np.int32)[: len(rows)] + rows["lead"].to_numpy()
+    gram = np.zeros((len(rows), 16), np.uint8)
+    gram[:, :GRAM] = np.frombuffer(data, np.uint8)[at[:, None] + np.arange(GRAM)]
+    low, high = gram.view("<u8").T
+    return pa.RecordBatch.from_arrays([pa.array(mixed(low, high).view(np.int64)), *rows.columns], ["gram", *_PACKED.names])
+
+
 def seen_before(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each string and column, whether the passage that ends there is also
     in a string of a smaller document. ``strings`` has a row of symbols per
@@ -149,25 +198,32 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     share one are judged as one document's parts.
     """
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             for doc, body in zip(batch["doc"].to_pylist(), batch["text"], strict=True):
                 raw = (body.as_py() or "").encode()
                 for at in range(0, max(len(raw) - PASSAGE + 1, 0), PIECE):
-                    part = raw[at : at + PIECE + PASSAGE - 1]
-                    gram, start, count, lead = cut_pieces(part, at)
-                    own = [raw[a:b] for a, b in zip(start.tolist(), (start + count + PASSAGE - 1).tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(gram), pa.array(np.full(len(gram), doc)), pa.array(start), pa.array(lead.astype(np.int32)), pa.array(own, pa.binary())],
-                        ["gram", "doc", "start", "lead", "piece"],
-                    )
+                    waiting.append((doc, at, raw[at : at + PIECE + PASSAGE - 1]))
+                    size += len(waiting[-1][2])
+                    if size >= BLOCK_BYTES:
+                        yield pack(waiting, parts)
+                        waiting, size = [], 0
+        if waiting:
+            yield pack(waiting, parts)
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, block in zip(batch["size"].to_pylist(), batch["block"], strict=True):
+                yield unpack(block.as_py(), size)
 
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     volume = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(4 * volume / PARTITION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     runs = (
-        source.mapInArrow(pieces, _PIECES)
-        .repartition(parts, "gram").sortWithinPartitions("gram", "doc")
+        source.mapInArrow(packed, "part int, size long, block binary")
+        .repartitionById(parts, F.col("part"))
+        .mapInArrow(unpacked, _PIECES).sortWithinPartitions("gram", "doc")
         .mapInArrow(_repeats, "doc long, start long, end long")
         .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     )
