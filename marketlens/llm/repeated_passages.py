@@ -34,11 +34,11 @@ COLUMNS = LEADS - 1 + PASSAGE  # grams start in column LEADS - 1
 PIECE = 1 << 20  # bytes of a text cut at a time
 ROWS_AT_ONCE = 100_000
 PARTITION_BYTES = 64 << 20  # of strings
-BLOCK_BYTES = 8 << 20  # of text whose strings are packed together
+BLOCK_BYTES = 16 << 20  # of text whose strings are packed together
 CARRIED = -1  # start of a string whose runs were reported in an earlier turn
 
 _PIECES = "gram long, doc long, start long, lead int, piece binary"
-_PACKED = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("lead", pa.int32()), ("piece", pa.binary())])
+_ZSTD = pa.Codec("zstd", compression_level=5)
 
 
 def mixed(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -68,40 +68,50 @@ def cut_pieces(text: bytes, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np
 
 def pack(texts: list[tuple[int, int, bytes]], parts: int) -> pa.RecordBatch:
     """The pieces of (document, offset, text) rows as one compressed block for
-    each of ``parts`` partitions that has some. Grams are left out."""
+    each of ``parts`` partitions that has some. A block holds all documents,
+    then all starts, leads, sizes and strings; grams are left out."""
     cuts, own = [], []
     for doc, offset, text in texts:
         gram, start, count, lead = cut_pieces(text, offset)
-        cuts.append((gram, np.full(len(gram), doc), start, lead.astype(np.int32)))
+        size = count + PASSAGE - 1
+        cuts.append((gram, np.full(len(gram), doc), start, lead.astype(np.uint8), size.astype(np.uint8)))
         first = start - offset
-        own += [text[a:b] for a, b in zip(first.tolist(), (first + count + PASSAGE - 1).tolist(), strict=True)]
-    gram, doc, start, lead = (np.concatenate(c) for c in zip(*cuts, strict=True))
+        own += [text[a:b] for a, b in zip(first.tolist(), (first + size).tolist(), strict=True)]
+    gram, *columns = (np.concatenate(c) for c in zip(*cuts, strict=True))
     # The smallest grams have small leading bits; the last 32 are even.
     part = (gram & 0xFFFFFFFF) % parts
     order = np.argsort(part, kind="stable")
-    rows = pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(lead), pa.array(own, pa.binary())], schema=_PACKED)
-    rows = rows.take(pa.array(order))
     filled, first = np.unique(part[order], return_index=True)
-    blocks = [rows.slice(a, n).serialize() for a, n in zip(first.tolist(), np.diff(first, append=len(order)).tolist(), strict=True)]
+    blocks = []
+    for rows in np.split(order, first[1:]):
+        strings = b"".join([own[i] for i in rows.tolist()])
+        blocks.append(b"".join([*[c[rows].tobytes() for c in columns], strings]))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(filled.astype(np.int32)),
-            pa.array([b.size for b in blocks], pa.int64()),
-            pa.array([pa.compress(b, "zstd", asbytes=True) for b in blocks], pa.binary()),
+            pa.array(np.diff(first, append=len(order))),
+            pa.array([len(b) for b in blocks], pa.int64()),
+            pa.array([_ZSTD.compress(b, asbytes=True) for b in blocks], pa.binary()),
         ],
-        ["part", "size", "block"],
+        ["part", "n", "size", "block"],
     )
 
 
-def unpack(block: bytes, size: int) -> pa.RecordBatch:
-    """The pieces of a block with their grams."""
-    rows = pa.ipc.read_record_batch(pa.decompress(block, size, "zstd"), _PACKED)
-    _, offsets, data = rows["piece"].buffers()
-    at = np.frombuffer(offsets, np.int32)[: len(rows)] + rows["lead"].to_numpy()
-    gram = np.zeros((len(rows), 16), np.uint8)
-    gram[:, :GRAM] = np.frombuffer(data, np.uint8)[at[:, None] + np.arange(GRAM)]
-    low, high = gram.view("<u8").T
-    return pa.RecordBatch.from_arrays([pa.array(mixed(low, high).view(np.int64)), *rows.columns], ["gram", *_PACKED.names])
+def unpack(block: bytes, n: int, size: int) -> pa.RecordBatch:
+    """The ``n`` pieces of a block of ``size`` bytes, with their grams."""
+    data = np.frombuffer(_ZSTD.decompress(block, size, asbytes=True), np.uint8)
+    doc, start = data[: 16 * n].view(np.int64).reshape(2, n)
+    lead, sizes = data[16 * n : 18 * n].reshape(2, n)
+    text = data[18 * n :]
+    offsets = np.append(0, np.cumsum(sizes, dtype=np.int64)).astype(np.int32)
+    gram = np.zeros((n, 16), np.uint8)
+    gram[:, :GRAM] = text[(offsets[:-1] + lead)[:, None] + np.arange(GRAM)]
+    low, high = gram.view(np.uint64).T
+    pieces = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(mixed(low, high).view(np.int64)), pa.array(doc), pa.array(start), pa.array(lead.astype(np.int32)), pieces],
+        ["gram", "doc", "start", "lead", "piece"],
+    )
 
 
 def seen_before(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -214,14 +224,14 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size, block in zip(batch["size"].to_pylist(), batch["block"], strict=True):
-                yield unpack(block.as_py(), size)
+            for n, size, block in zip(batch["n"].to_pylist(), batch["size"].to_pylist(), batch["block"], strict=True):
+                yield unpack(block.as_py(), n, size)
 
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     volume = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(4 * volume / PARTITION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     runs = (
-        source.mapInArrow(packed, "part int, size long, block binary")
+        source.mapInArrow(packed, "part int, n long, size long, block binary")
         .repartitionById(parts, F.col("part"))
         .mapInArrow(unpacked, _PIECES).sortWithinPartitions("gram", "doc")
         .mapInArrow(_repeats, "doc long, start long, end long")

@@ -60,6 +60,18 @@ def test_repeated_passages_match_brute_force(spark, odd_texts, monkeypatch):
         assert tuple(found[i])[1:] == (len(raw), sum(gone), spans, kept), i
 
 
+def test_packed_strings_come_back_with_their_grams():
+    texts = [(7, 0, prose(10, 300).encode()), (-2, 5, ("é" * 60).encode()), (2**40, 0, b"x" * 50)]
+    expected = set()
+    for doc, offset, text in texts:
+        for gram, start, count, lead in zip(*(c.tolist() for c in repeated_passages.cut_pieces(text, offset)), strict=True):
+            expected.add((gram, doc, start, lead, text[start - offset : start - offset + count + 49]))
+    blocks = repeated_passages.pack(texts, 3).to_pylist()
+    rows = [r for b in blocks for r in repeated_passages.unpack(b["block"], b["n"], b["size"]).to_pylist()]
+    assert {tuple(r.values()) for r in rows} == expected and len(rows) == len(expected)
+    assert sorted({b["part"] for b in blocks}) == [b["part"] for b in blocks]
+
+
 def test_passages_of_one_gram_are_compared_over_several_turns():
     """Many strings around one gram: the earlier ones stay for later turns."""
     text = (prose(9, 40).encode())[:92]
