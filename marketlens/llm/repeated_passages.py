@@ -32,7 +32,7 @@ GRAM = 12
 LEADS = PASSAGE - GRAM + 1  # places of the gram in a passage
 COLUMNS = LEADS - 1 + PASSAGE  # grams start in column LEADS - 1
 PIECE = 1 << 20  # bytes of a text cut at a time
-ROWS_AT_ONCE = 100_000
+ROWS_AT_ONCE = 50_000
 PARTITION_BYTES = 64 << 20  # of strings
 BLOCK_BYTES = 16 << 20  # of text whose strings are packed together
 CARRIED = -1  # start of a string whose runs were reported in an earlier turn
@@ -66,32 +66,45 @@ def cut_pieces(text: bytes, offset: int = 0) -> tuple[np.ndarray, np.ndarray, np
     return gram[at[first]].view(np.int64), first + offset, np.diff(first, append=len(at)), at[first] - first
 
 
+def compressed(data: bytes) -> bytes:
+    return _ZSTD.compress(data, asbytes=True)
+
+
+def expanded(data: bytes, size: int) -> bytes:
+    return _ZSTD.decompress(data, size, asbytes=True)
+
+
 def pack(texts: list[tuple[int, int, bytes]], parts: int) -> pa.RecordBatch:
     """The pieces of (document, offset, text) rows as one compressed block for
     each of ``parts`` partitions that has some. A block holds all documents,
     then all starts, leads, sizes and strings; grams are left out."""
-    cuts, own = [], []
+    cuts, base = [], 0
     for doc, offset, text in texts:
         gram, start, count, lead = cut_pieces(text, offset)
         size = count + PASSAGE - 1
-        cuts.append((gram, np.full(len(gram), doc), start, lead.astype(np.uint8), size.astype(np.uint8)))
-        first = start - offset
-        own += [text[a:b] for a, b in zip(first.tolist(), (first + size).tolist(), strict=True)]
-    gram, *columns = (np.concatenate(c) for c in zip(*cuts, strict=True))
+        place = start - offset + base
+        cuts.append((gram, place, np.full(len(gram), doc), start, lead.astype(np.uint8), size.astype(np.uint8)))
+        base += len(text)
+    whole = b"".join(text for _, _, text in texts)
+    gram, place, *columns = (np.concatenate(c) for c in zip(*cuts, strict=True))
     # The smallest grams have small leading bits; the last 32 are even.
     part = (gram & 0xFFFFFFFF) % parts
     order = np.argsort(part, kind="stable")
     filled, first = np.unique(part[order], return_index=True)
-    blocks = []
+    sizes, blocks = [], []
     for rows in np.split(order, first[1:]):
-        strings = b"".join([own[i] for i in rows.tolist()])
-        blocks.append(b"".join([*[c[rows].tobytes() for c in columns], strings]))
+        own = [c[rows] for c in columns]
+        ends = place[rows] + own[-1]
+        strings = [whole[a:b] for a, b in zip(place[rows].tolist(), ends.tolist(), strict=True)]
+        block = b"".join([*[c.tobytes() for c in own], *strings])
+        sizes.append(len(block))
+        blocks.append(compressed(block))
     return pa.RecordBatch.from_arrays(
         [
             pa.array(filled.astype(np.int32)),
             pa.array(np.diff(first, append=len(order))),
-            pa.array([len(b) for b in blocks], pa.int64()),
-            pa.array([_ZSTD.compress(b, asbytes=True) for b in blocks], pa.binary()),
+            pa.array(sizes, pa.int64()),
+            pa.array(blocks, pa.binary()),
         ],
         ["part", "n", "size", "block"],
     )
@@ -99,7 +112,7 @@ def pack(texts: list[tuple[int, int, bytes]], parts: int) -> pa.RecordBatch:
 
 def unpack(block: bytes, n: int, size: int) -> pa.RecordBatch:
     """The ``n`` pieces of a block of ``size`` bytes, with their grams."""
-    data = np.frombuffer(_ZSTD.decompress(block, size, asbytes=True), np.uint8)
+    data = np.frombuffer(expanded(block, size), np.uint8)
     doc, start = data[: 16 * n].view(np.int64).reshape(2, n)
     lead, sizes = data[16 * n : 18 * n].reshape(2, n)
     text = data[18 * n :]
@@ -238,12 +251,17 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     )
 
+    @F.arrow_udf("binary")
+    def squeezed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([compressed((t.as_py() or "").encode()) for t in texts], pa.binary())
+
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, sizes, spans in batches:
             out = []
-            for body, own in zip(texts, spans, strict=True):
-                raw, kept, end, n = (body.as_py() or "").encode(), [], 0, 0
+            for body, size, own in zip(texts, sizes.to_pylist(), spans, strict=True):
+                raw, kept, end, n = expanded(body.as_py(), size) if size else b"", [], 0, 0
                 last = -1
                 for a, b in sorted((r["start"], r["end"]) for r in own.as_py() or []):
                     n += a > last
@@ -255,5 +273,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                 out.append({"n_bytes": len(raw), "n_removed": len(raw) - len(left), "n_spans": n, "kept": left})
             yield pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    found = source.join(runs, "doc", "left").withColumn("cut", cut(F.col("text"), F.col("runs")))
+    # Texts are joined to their runs in compressed form, which moves a quarter less.
+    texts = source.select("doc", F.octet_length("text").alias("size"), squeezed(F.col("text")).alias("text"))
+    found = texts.join(runs, "doc", "left").withColumn("cut", cut(F.col("text"), F.col("size"), F.col("runs")))
     return found.select(F.col("doc").alias(key), "cut.*")
