@@ -34,7 +34,7 @@ COLUMNS = LEADS - 1 + PASSAGE  # grams start in column LEADS - 1
 PIECE = 1 << 20  # bytes of a text cut at a time
 ROWS_AT_ONCE = 50_000
 PARTITION_BYTES = 64 << 20  # of strings
-BLOCK_BYTES = 16 << 20  # of text whose strings are packed together
+BLOCK_BYTES = 4 << 20  # of text whose strings are packed together
 CARRIED = -1  # start of a string whose runs were reported in an earlier turn
 
 _PIECES = "gram long, doc long, start long, lead int, piece binary"
