@@ -273,7 +273,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                 out.append({"n_bytes": len(raw), "n_removed": len(raw) - len(left), "n_spans": n, "kept": left})
             yield pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    # Texts are joined to their runs in compressed form, which moves a quarter less.
+    # Texts are joined to their runs in compressed form, which moves fewer bytes.
     texts = source.select("doc", F.octet_length("text").alias("size"), squeezed(F.col("text")).alias("text"))
     found = texts.join(runs, "doc", "left").withColumn("cut", cut(F.col("text"), F.col("size"), F.col("runs")))
     return found.select(F.col("doc").alias(key), "cut.*")
