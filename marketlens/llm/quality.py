@@ -2,8 +2,8 @@
 
 Statistics of each text come from its words and lines alone. Lines that
 recur in many documents of one host (menus, notices, templates) count as
-boilerplate, and a document that is little else is rejected. Everything runs
-as built-in functions on the JVM.
+boilerplate: they are taken out of the text, and a document that is little
+else is rejected. Everything runs as built-in functions on the JVM.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.runtime import run_folder
+from marketlens.runtime import broadcast_if_small, run_folder
 
 SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+MARK_CHARS = 20  # at either end of a line
 ALL = 1 << 30  # more than an array holds
 
 
@@ -79,46 +80,66 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def _plain(line: Column) -> Column:
+    return F.lower(F.trim(line))
+
+
 def shared_line_words(
     docs: DataFrame,
     key: str,
     host: str,
     text: str = "text",
-    least_documents: int = 50,
-    least_share: float = 0.01,
+    least_documents: int = 5,
 ) -> DataFrame:
-    """``key`` and ``n_shared_words``: words on lines that recur on the host.
-
-    A line recurs when more than ``least_documents`` documents of its host and
-    more than ``least_share`` of them have it, in any case and spacing at its
-    ends. Each document counts once per line, and counts are summed before the
-    shuffle, so a line that a third of all documents have stays one row a task.
-    A null host is a host of its own. Documents without such lines are absent.
+    """``key``, ``host``, ``n_shared_words`` and ``shared_lines`` (hashes) of the
+    documents with lines that recur on their host.
+
+    A line recurs when more than ``least_documents`` distinct documents of its
+    host have it, in any case and spacing at its ends. Documents are told apart
+    by the start and the end of their longest other line, and those that have
+    one of the two in common are copies: a group of copies counts once at most,
+    so its own text doesn't recur. A null host is a host of its own, "".
     """
-    line = F.lower(F.trim(F.col("line")))
+    every = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    sized = F.transform("every", lambda x: F.struct(F.length(F.trim(x)), _plain(x)))
+    marks = F.transform(
+        F.slice(F.sort_array(F.array_distinct("sized"), asc=False), 1, 2),
+        lambda x: F.struct(
+            F.xxhash64(x["line"]),
+            F.xxhash64(F.left(x["line"], F.lit(MARK_CHARS))),
+            F.xxhash64(F.right(x["line"], F.lit(MARK_CHARS))),
+        ),
+    ).cast("array<struct<line:bigint,head:bigint,tail:bigint>>")
     lines = (
-        docs.select(
-            F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("host"),
-            F.explode(F.split(text, "\n")).alias("line"),
-        )
-        .select("key", "host", F.xxhash64(line).alias("line"), F.size(words_of(F.col("line"))).alias("words"))
-        .where("words > 0")
+        docs.select(F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("host"), every.alias("every"))
+        .withColumn("sized", sized.cast("array<struct<n:int,line:string>>"))
+        .select("key", "host", marks.alias("marks"), F.explode("every").alias("line"))
+        .select("key", "host", "marks", F.xxhash64(_plain(F.col("line"))).alias("line"), F.size(words_of(F.col("line"))).alias("words"))
     )
+    other = F.when(F.col("marks")[0]["line"] != F.col("line"), F.col("marks")[0]).otherwise(F.get("marks", F.lit(1)))
+    lines = lines.select("key", "host", "line", "words", other["head"].alias("head"), other["tail"].alias("tail"))
     path = run_folder(docs.sparkSession, "shared_lines")
     lines.write.parquet(path)
     lines = docs.sparkSession.read.parquet(path)
-    once = lines.groupBy("key", "host", "line").agg(F.sum("words").alias("words"))
-    sizes = docs.groupBy(F.coalesce(F.col(host), F.lit("")).alias("host")).agg(F.count("*").alias("docs"))
+
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("rows")).where(F.col("rows") > least_documents)
+    path = run_folder(docs.sparkSession, "often_lines")
+    lines.join(often.drop("rows"), ["host", "line"]).write.parquet(path)
+    lines = docs.sparkSession.read.parquet(path)
+    ends = F.posexplode(F.array("head", "tail")).alias("end", "mark")
     common = (
-        once.groupBy("host", "line").agg(F.count("*").alias("having"))
-        .where(F.col("having") > least_documents)
-        .join(sizes, "host")
-        .where(F.col("having") > F.col("docs") * least_share)
+        lines.select("host", "line", "head", "tail").distinct()
+        .select("host", "line", F.struct("head", "tail").alias("document"), ends)
+        .groupBy("host", "line", "end", "mark").agg(F.count("*").alias("having"), F.min("document").alias("document"))
+        .where("having = 1")
+        .groupBy("host", "line", "document").agg(F.count("*").alias("ends")).where("ends = 2")
+        .groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > least_documents)
         .select("host", "line")
     )
     return (
         lines.join(common, ["host", "line"])
-        .groupBy(F.col("key").alias(key)).agg(F.sum("words").alias("n_shared_words"))
+        .groupBy(F.col("key").alias(key), F.col("host").alias(host))
+        .agg(F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines"))
     )
 
 
@@ -131,22 +152,31 @@ def judge_quality(
     most_repeated: float = 0.3,
     least_own: float = 0.2,
 ) -> DataFrame:
-    """``docs`` with the statistics of ``text_statistics``, ``base_failed`` and
-    ``kept``.
+    """``docs`` with the statistics of ``text_statistics``, ``own_text``,
+    ``base_failed`` and ``kept``.
 
+    ``own_text``: the text without the lines that recur on its host.
     ``base_failed``: under ``least_words`` words, or more than
-    ``most_repeated`` of them repeated. ``kept`` also needs ``least_own`` of the
-    words to stand on lines that don't recur on the host.
+    ``most_repeated`` of them repeated. ``kept`` also needs ``least_words``
+    words, and ``least_own`` of all words, in the own text.
     """
-    shared = shared_line_words(docs, key, host, text)
+    path = run_folder(docs.sparkSession, "shared_words")
+    shared_line_words(docs, key, host, text).select(
+        F.col(key).alias("__key"), F.col(host).alias("__host"), F.col("shared_lines").alias("__shared")
+    ).write.parquet(path)
+    shared = broadcast_if_small(docs.sparkSession.read.parquet(path))
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > round(100 * most_repeated) * F.col("n_words")
     )
-    own = F.col("n_words") - F.coalesce(F.col("n_shared_words"), F.lit(0))
+    own_lines = F.filter(
+        F.split(text, "\n"), lambda line: ~F.array_contains("__shared", F.xxhash64(_plain(line)))
+    )
+    own = F.size(words_of(F.col("own_text")))
     return (
         text_statistics(docs, text)
-        .join(shared, key, "left")
+        .join(shared, (F.col(key) == F.col("__key")) & (F.coalesce(F.col(host), F.lit("")) == F.col("__host")), "left")
+        .withColumn("own_text", F.when(F.col("__shared").isNull(), F.col(text)).otherwise(F.array_join(own_lines, "\n")))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (own >= least_own * F.col("n_words")))
-        .drop("n_shared_words")
+        .withColumn("kept", ~F.col("base_failed") & (own >= least_words) & (own >= least_own * F.col("n_words")))
+        .drop("__key", "__host", "__shared")
     )

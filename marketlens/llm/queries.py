@@ -71,11 +71,12 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Repetition and symbol statistics of every document, and whether to keep it."""
+    """Repetition and symbol statistics of every document, whether to keep it,
+    and its text without the lines that recur on its source."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "source")
     return quality.judge_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept",
+        "base_failed", "kept", "own_text",
     )
 
 

@@ -200,6 +200,21 @@ def test_quality_counts_and_shared_lines(spark):
     assert {r.doc_id for r in shared.collect()} == set(range(4, 12))
 
 
+def test_recurring_lines_are_removed_but_not_the_text_of_copies(spark):
+    notice = "All rights reserved by this made-up host"
+    pages = [f"{prose(100 + i, 40)}\n {notice.upper()} \n{prose(200 + i, 5)}" for i in range(8)]
+    thin = f"{prose(300, 15)}\n{notice}"
+    first, second = prose(301, 40), prose(302, 60).split()
+    copies = [f"{first}\n{' '.join(second)}"] * 20
+    near = [f"{first}\n{' '.join([*second[:i], 'edited', *second[i + 1:]])}" for i in range(60)]
+    texts = [*pages, thin, *copies, *near]
+    judged = quality.judge_quality(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.own_text for r in judged[:8]] == ["\n".join(p.split("\n")[::2]) for p in pages]
+    assert all(r.kept for r in judged[:8])
+    assert judged[8].own_text == thin.split("\n")[0] and not judged[8].base_failed and not judged[8].kept
+    assert all(r.kept and r.own_text == texts[r.doc_id] for r in judged[9:])
+
+
 def test_near_duplicates_match_brute_force(spark, odd_texts):
     texts = odd_texts + [" ".join([*prose(1, 120).split()[:100 + i], *prose(50 + i, 8).split()]) for i in range(20)]
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
