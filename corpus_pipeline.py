@@ -39,7 +39,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out sources, languages and topics that exceed their target shares."""
+    """Thin out sources, languages and topics that exceed their target shares,
+    as little as the targets allow."""
     mixed = mixing.mix(docs.withColumn("topic", mixing.topic_of(F.col("text"))), mixing.BALANCED, keep=1.0)
     return mixed.where("sampled").select(*COLUMNS)
 

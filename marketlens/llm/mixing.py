@@ -83,7 +83,8 @@ def mix(
     ``targets`` maps columns of ``docs`` to target shares of tokens by value.
     ``weight`` is what a token of the document's cell counts in the mix.
     ``probability`` is proportional to it, at a rate that keeps about the
-    share ``keep`` of all tokens; where that would exceed 1, it is 1.
+    share ``keep`` of all tokens, or less: the scarcest cell is kept whole at
+    most, so that the sample has the target shares too.
     Null values form a cell value of their own; documents without text have
     weight 1 and are never sampled.
     """
@@ -94,16 +95,16 @@ def mix(
     raked = rake(cells.where("tokens > 0"), targets, rounds)
     path = run_folder(docs.sparkSession, "mixing_cells")
     every = F.sum("tokens").over(Window.partitionBy(F.lit(0)))
-    raked.withColumn("__weight", F.col("weight") * every / F.col("tokens")).select(
-        *[F.col(c).alias(f"__{c}") for c in names], "__weight"
-    ).write.parquet(path)
+    raked = raked.withColumn("__weight", F.col("weight") * every / F.col("tokens"))
+    rate = F.least(F.lit(keep), 1 / F.max("__weight").over(Window.partitionBy(F.lit(0))))
+    raked.select(*[F.col(c).alias(f"__{c}") for c in names], "__weight", rate.alias("__rate")).write.parquet(path)
     raked = docs.sparkSession.read.parquet(path)
     same = [F.coalesce(F.col(c).cast("string"), F.lit(OTHER)) == F.col(f"__{c}") for c in names]
     drawn = F.xxhash64(F.col(key).cast("string"), F.lit(seed)) / F.lit(2.0**64) + 0.5
     return (
         sized.join(raked, same, "left")
         .withColumn("weight", F.coalesce("__weight", F.lit(1.0)))
-        .withColumn("probability", F.when(F.col("n_tokens") > 0, F.least(F.lit(1.0), keep * F.col("weight"))).otherwise(0.0))
+        .withColumn("probability", F.when(F.col("n_tokens") > 0, F.least(F.lit(1.0), F.col("__rate") * F.col("weight"))).otherwise(0.0))
         .withColumn("sampled", drawn < F.col("probability"))
-        .drop("__weight", *[f"__{c}" for c in names])
+        .drop("__weight", "__rate", *[f"__{c}" for c in names])
     )

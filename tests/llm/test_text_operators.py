@@ -189,6 +189,17 @@ def test_raked_weights_meet_their_targets(spark):
     assert not mixed[mixed.n_tokens == 0].sampled.any()
 
 
+@pytest.mark.parametrize("keep", [0.5, 1.0])
+def test_sampled_rows_meet_the_targets(spark, keep):
+    rows = [(i, "x" * 400, "en" if i % 4 == 0 else "de", "big" if i % 5 else "small") for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix(docs, {"source": {}, "lang": {"en": 0.5}}, keep=keep).toPandas()
+    sample = mixed[mixed.sampled]
+    assert (sample.source == "small").mean() == pytest.approx(0.5, abs=0.03)
+    assert (sample.lang == "en").mean() == pytest.approx(0.5, abs=0.03)
+    assert mixed.probability.max() == pytest.approx(min(1.0, keep * mixed.weight.max()))
+
+
 def test_quality_counts_and_shared_lines(spark):
     run = "a b c d e f g h"
     notice = "this notice stands on every page of this host and says nothing at all to anyone who reads it here or there"
