@@ -1,8 +1,8 @@
 """Personal data in texts: patterns propose, checksums confirm, context scores.
 
 Regular expressions propose spans. Digit counts, the Luhn sum of card numbers
-and the mod-97 remainder of bank account numbers confirm them. Words shortly
-before a span raise its score; kinds that are ambiguous on their own (phone
+and the mod-97 remainder of bank account numbers confirm them. Words close
+to a span raise its score; kinds that are ambiguous on their own (phone
 numbers without a country code) are reported only with such words. All of it
 runs as built-in functions on the JVM.
 
@@ -113,22 +113,29 @@ _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed spans of one kind, in code points, end exclusive.
 
-    The text between matches gives the positions, and its end the context.
+    The text between matches gives the positions. The context before a match is
+    carried along, earlier matches included; a lookahead reads the one after it.
     """
-    parts = F.zip_with(
-        F.split(text, kind.pattern),
+    ahead = rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT_CHARS}}}))"
+    matches = F.zip_with(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-        lambda gap, match: F.struct(
-            F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"), match.alias("match")
+        F.regexp_extract_all(text, F.lit(ahead), F.lit(1)),
+        lambda match, after: F.struct(match.alias("match"), after.alias("after")),
+    )
+    parts = F.zip_with(
+        F.split(text, kind.pattern), matches,
+        lambda gap, found: F.struct(
+            F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
+            found["match"].alias("match"), found["after"].alias("after"),
         ),
     )
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
         end = start + F.length(part["match"])
-        score = F.lit(kind.score) + F.when(
-            F.lower(part["before"]).rlike(rf"\b(?:{kind.words})"), 0.3
-        ).otherwise(0.0)
+        before = F.right(F.concat(state["before"], part["before"]), F.lit(CONTEXT_CHARS))
+        near = F.lower(F.concat(before, F.lit("\n"), part["after"]))
+        score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.words})"), 0.3).otherwise(0.0)
         span = F.array(
             F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                      F.lit(kind.name).alias("kind"), score.alias("score"))
@@ -136,10 +143,11 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
         valid = part["match"].isNotNull() & kind.valid(part["match"]) & (score >= 0.5)
         return F.struct(
             F.coalesce(end, start).alias("at"),
+            F.right(F.concat(before, F.coalesce(part["match"], F.lit(""))), F.lit(CONTEXT_CHARS)).alias("before"),
             F.when(valid, F.concat(state["spans"], span.cast(_SPAN))).otherwise(state["spans"]).alias("spans"),
         )
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPAN).alias("spans"))
     return F.aggregate(parts, nothing, step, lambda state: state["spans"])
 
 

@@ -161,6 +161,15 @@ def test_personal_data_is_confirmed_and_hidden(spark):
     assert hidden[1] == "card 4111 1111 1111 1112, iban [IBAN]" and hidden[2] is None
 
 
+def test_context_of_personal_data_lies_on_both_sides(spark):
+    # All of these are made up for the test.
+    texts = ["call 030 1234 5678 or 030 1234 5679", "030 1234 5678 (phone)", "é 030 1234 5678 " + "x" * 50 + " phone"]
+    found = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][s.start : s.end] for s in r.personal_data] for r in found] == [
+        ["030 1234 5678", "030 1234 5679"], ["030 1234 5678"], [],
+    ]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     r = random.Random(3)
     parts = {"aa": ["ba", "lo", "mi"], "bb": ["sch", "ung", "ä"], "cc": ["tion", "eau", "é"]}
