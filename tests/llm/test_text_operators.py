@@ -170,6 +170,19 @@ def test_context_of_personal_data_lies_on_both_sides(spark):
     ]
 
 
+def test_words_after_account_numbers_stay_out_of_them(spark):
+    # All of these are made up for the test.
+    texts = [
+        "BE68 5390 0754 7034 BIC X", "AT61 1904 3002 3457 3201 SWIFT", "BE68539007547034 AT611904300234573201",
+        "ES91 2100 0418 4502 0005 1332 BIC", "BE68 5390 0754 7035 BIC",
+    ]
+    found = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][s.start : s.end] for s in r.personal_data] for r in found] == [
+        ["BE68 5390 0754 7034"], ["AT61 1904 3002 3457 3201"], ["BE68539007547034", "AT611904300234573201"],
+        ["ES91 2100 0418 4502 0005 1332"], [],
+    ]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     r = random.Random(3)
     parts = {"aa": ["ba", "lo", "mi"], "bb": ["sch", "ung", "ä"], "cc": ["tion", "eau", "é"]}
