@@ -26,10 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the document with the smallest id of every group of near copies,
+    and one row of it where it is repeated."""
+    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    path = run_folder(spark, "near_copies")
+    near_duplicates.near_duplicates(rows, key="row").write.parquet(path)
+    groups = spark.read.parquet(path)
+    copies = groups.where("row != component_id").select("row")
+    repeated = groups.groupBy("row").count().where("count > 1").select("row")
+    once = rows.join(copies.union(repeated), "row", "left_anti")
+    first = rows.join(repeated, "row", "left_semi").join(copies, "row", "left_anti").dropDuplicates(["row"])
+    return once.union(first).select(*COLUMNS)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

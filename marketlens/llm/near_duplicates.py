@@ -99,26 +99,29 @@ def _hashed(struct: str, fields):
     return convert
 
 
+def _prints(sets: list[np.ndarray]) -> pa.Array:
+    """A fingerprint of each set."""
+    return pa.array([int(_mixed(s.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64())
+
+
 def _summaries(sets: list[np.ndarray]) -> pa.Array:
     """Size, fingerprint, prefix (20 % of the set, one, and another 10 %), and
     for each of 512 bins whether it has an odd number of the hashes."""
     sizes = np.array([len(s) for s in sets], np.int64)
-    prints = [int(_mixed(s.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
     prefixes = [s[: len(s) * 20 // 100 + 1 + len(s) * 10 // 100] for s in sets]
     bins = 64 * PARITY_WORDS
     odd = [np.packbits(np.bincount(s & (bins - 1), minlength=bins) & 1).view(np.int64) for s in sets]
     hashes = pa.list_(pa.int64())
     return pa.StructArray.from_arrays(
-        [pa.array(sizes), pa.array(prints, pa.int64()), pa.array(prefixes, hashes), pa.array(odd, hashes)],
+        [pa.array(sizes), _prints(sets), pa.array(prefixes, hashes), pa.array(odd, hashes)],
         ["n", "print", "prefix", "parity"],
     )
 
 
 def _fragments(sets: list[np.ndarray]) -> pa.Array:
     cuts = np.linspace(-(2.0**63), 2.0**63, FRAGMENTS + 1)[1:-1]
-    return pa.array(
-        [np.split(s, np.searchsorted(s, cuts)) for s in sets], pa.list_(pa.list_(pa.int64()))
-    )
+    parts = pa.array([np.split(s, np.searchsorted(s, cuts)) for s in sets], pa.list_(pa.list_(pa.int64())))
+    return pa.StructArray.from_arrays([_prints(sets), parts], ["print", "parts"])
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -170,17 +173,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """key, n_shingles and component_id of every row of ``docs``.
 
     ``component_id`` is the smallest key reachable by links of at least 80 %,
-    the row's own key included. Rows without words link with nothing. Keys are
-    whole numbers; rows of one key are documents of their own with that key.
+    the row's own key included. Rows without words link with nothing. Keys have
+    an order; rows of one key are documents of their own with that key.
     """
     percent = 80
     summary = _hashed("struct<n:bigint,print:bigint,prefix:array<bigint>,parity:array<bigint>>", _summaries)
     sets = docs.select(F.col(key).alias("key"), summary(F.col(text)).alias("s")).select("key", "s.*")
     sets = _stored(sets, "shingle_sets")
     classes = sets.where("n > 0").groupBy("print").agg(
-        F.min("key").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.min("key").alias("key"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
         F.first("parity").alias("parity"),
-    )
+    ).withColumnRenamed("print", "id")
 
     # Hashes that other classes' prefixes have too, and classes with enough of them.
     own = Window.partitionBy("hash")
@@ -194,13 +197,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rare = F.row_number().over(Window.partitionBy("id").orderBy("df", "hash"))
     met = _stored(shared.withColumn("place", rare).where(F.col("place") <= F.col("held") - enough + 1), "met")
 
-    ids = _stored(met.select("id", "n").distinct(), "candidates")
+    # Each class is read from one row. Where its key has several, they may be
+    # other texts, which the fingerprint tells, or repeat the text.
+    keys = sets.where("n > 0").groupBy("key").agg((F.count("*") > 1).alias("repeated"))
+    ids = met.select("id", "n").distinct().join(classes.select("id", "key"), "id").join(keys, "key")
+    ids = _stored(ids, "candidates")
     few = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    cut = _hashed("struct<print:bigint,parts:array<array<bigint>>>", _fragments)
     fragments = _stored(
-        docs.select(F.col(key).alias("id"), text).join(few, "id")
-        .select("id", "n", F.posexplode(_hashed("array<array<bigint>>", _fragments)(F.col(text))).alias("fragment", "hashes")),
+        docs.select(F.col(key).alias("key"), text).join(few, "key")
+        .select("id", "n", "repeated", cut(F.col(text)).alias("set")).where("set.print = id")
+        .select("id", "n", "repeated", F.posexplode("set.parts").alias("fragment", "hashes")),
         "fragments",
     )
+    if ids.where("repeated").limit(1).count():
+        once = fragments.where("repeated").dropDuplicates(["id", "fragment"])
+        fragments = _stored(fragments.where("not repeated").union(once), "fragments")
 
     # A partner holds 80 % of a set, so at least that much of it recurs. Each
     # class that leaves takes its hashes along, hence the second look.
@@ -243,8 +255,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     more = _linked(_stored(apart, "apart"), fragments, percent)
     groups = connected_components(links.union(more))
 
-    of_class = classes.select("print", "id").join(groups, "id", "left").select(
-        "print", F.coalesce("component", "id").alias("component")
+    members = _stored(groups.join(classes.select("id", "key"), "id"), "members")
+    least = members.groupBy("component").agg(F.min("key").alias("least"))
+    named = members.join(least, "component").select("id", "least")
+    of_class = classes.select("id", "key").join(named, "id", "left").select(
+        F.col("id").alias("print"), F.coalesce("least", "key").alias("component")
     )
     return sets.join(of_class, "print", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),

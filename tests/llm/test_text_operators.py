@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (
     bpe, languages, main_text, mixing, near_duplicates, personal_data,
     quality, repeated_passages, token_counts, vector_search,
@@ -266,6 +267,18 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     ]
 
 
+def test_repeated_keys_link_nothing_that_is_apart(spark):
+    base = prose(21, 100).split()
+    half = [*base[:50], *prose(22, 50).split()]
+    near = [*base[:99], "edited"]
+    rows = [(1, base)] * 3 + [(2, half)] * 3 + [(3, near), (3, prose(23, 60).split()), (1, prose(24, 60).split())]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1)] * 4 + [(2, 2)] * 3 + [(3, 1), (3, 3)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted((i, " ".join(rows[n][1])) for i, n in ((1, 0), (1, 8), (2, 3), (3, 7)))
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     pages = [
         '<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now</div>'
