@@ -19,48 +19,76 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrow_text import row_blocks
 
-FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after")
+FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after", "named")
 
 # Places of a block: inside the article, on a page that marks none, outside
-# the marked article, inside an element that names itself as page furniture.
+# the marked article, inside an element whose tag is for page furniture.
 ARTICLE, UNMARKED, OUTSIDE, FURNITURE = 3, 2, 1, 0
 
 # Made-up blocks with the values of FEATURES, then 1 for main text.
 LABELLED = """
-3 9 0.0 0 0.0 60 0.0 1
-3 60 0.0 9 0.0 45 0.1 1
-3 1 0.0 40 0.0 1 0.0 1
-3 1 0.0 1 0.0 2 0.0 1
-3 4 1.0 50 0.0 30 0.0 1
-3 25 0.4 30 0.0 2 0.0 1
-3 2 0.0 3 1.0 4 1.0 1
-3 150 0.0 0 0.0 0 0.0 1
-3 12 1.0 11 1.0 3 0.0 1
-2 80 0.0 8 0.0 70 0.0 1
-2 7 0.0 3 1.0 80 0.0 1
-2 35 0.1 80 0.0 20 0.0 1
-2 18 0.0 60 0.0 40 0.0 1
-2 14 0.1 25 0.0 3 1.0 1
-2 5 0.0 45 0.0 50 0.0 1
-2 40 0.2 2 1.0 4 1.0 1
-2 1 1.0 0 0.0 1 1.0 0
-2 3 1.0 2 1.0 2 1.0 0
-2 2 0.0 3 1.0 4 1.0 0
-2 6 0.8 40 0.0 5 0.9 0
-2 4 0.0 3 0.0 2 0.0 0
-2 30 0.9 12 0.8 20 0.9 0
-2 8 0.5 3 1.0 0 0.0 0
-1 2 1.0 0 0.0 3 1.0 0
-1 8 0.0 2 1.0 9 0.0 0
-1 45 0.0 70 0.0 5 0.3 0
-1 12 0.1 30 0.0 0 0.0 0
-1 100 0.0 5 0.0 60 0.0 0
-0 1 1.0 0 0.0 1 1.0 0
-0 8 0.0 2 1.0 9 0.0 0
-0 60 0.0 50 0.0 40 0.0 0
-0 25 0.0 80 0.0 0 0.0 0
-0 5 0.2 60 0.0 7 0.0 0
-0 90 0.0 9 0.0 70 0.0 0
+3 9 0.0 0 0.0 60 0.0 0.0 1
+3 60 0.0 9 0.0 45 0.1 0.0 1
+3 1 0.0 40 0.0 1 0.0 0.0 1
+3 1 0.0 1 0.0 2 0.0 0.0 1
+3 4 1.0 50 0.0 30 0.0 0.0 1
+3 25 0.4 30 0.0 2 0.0 0.0 1
+3 2 0.0 3 1.0 4 1.0 0.0 1
+3 150 0.0 0 0.0 0 0.0 0.0 1
+3 12 1.0 11 1.0 3 0.0 0.0 1
+2 80 0.0 8 0.0 70 0.0 0.0 1
+2 7 0.0 3 1.0 80 0.0 0.0 1
+2 35 0.1 80 0.0 20 0.0 0.0 1
+2 18 0.0 60 0.0 40 0.0 0.0 1
+2 14 0.1 25 0.0 3 1.0 0.0 1
+2 5 0.0 45 0.0 50 0.0 0.0 1
+2 40 0.2 2 1.0 4 1.0 0.0 1
+2 1 1.0 0 0.0 1 1.0 0.0 0
+2 3 1.0 2 1.0 2 1.0 0.0 0
+2 2 0.0 3 1.0 4 1.0 0.0 0
+2 6 0.8 40 0.0 5 0.9 0.0 0
+2 4 0.0 3 0.0 2 0.0 0.0 0
+2 30 0.9 12 0.8 20 0.9 0.0 0
+2 8 0.5 3 1.0 0 0.0 0.0 0
+1 2 1.0 0 0.0 3 1.0 0.0 0
+1 8 0.0 2 1.0 9 0.0 0.0 0
+1 45 0.0 70 0.0 5 0.3 0.0 0
+1 12 0.1 30 0.0 0 0.0 0.0 0
+1 100 0.0 5 0.0 60 0.0 0.0 0
+0 1 1.0 0 0.0 1 1.0 0.0 0
+0 8 0.0 2 1.0 9 0.0 0.0 0
+0 60 0.0 50 0.0 40 0.0 0.0 0
+0 25 0.0 80 0.0 0 0.0 0.0 0
+0 5 0.2 60 0.0 7 0.0 0.0 0
+0 90 0.0 9 0.0 70 0.0 0.0 0
+3 9 0.0 0 0.0 60 0.0 1.0 0
+3 60 0.0 9 0.0 45 0.1 0.9 0
+3 1 0.0 40 0.0 1 0.0 1.0 0
+3 1 0.0 1 0.0 2 0.0 0.7 0
+3 4 1.0 50 0.0 30 0.0 1.0 0
+3 25 0.4 30 0.0 2 0.0 0.8 0
+3 2 0.0 3 1.0 4 1.0 1.0 0
+3 150 0.0 0 0.0 0 0.0 0.6 0
+3 12 1.0 11 1.0 3 0.0 1.0 0
+2 80 0.0 8 0.0 70 0.0 1.0 0
+2 7 0.0 3 1.0 80 0.0 0.9 0
+2 35 0.1 80 0.0 20 0.0 1.0 0
+2 18 0.0 60 0.0 40 0.0 0.7 0
+2 14 0.1 25 0.0 3 1.0 1.0 0
+2 5 0.0 45 0.0 50 0.0 0.8 0
+2 40 0.2 2 1.0 4 1.0 1.0 0
+3 60 0.0 9 0.0 45 0.1 0.1 1
+3 1 0.0 40 0.0 1 0.0 0.3 1
+3 1 0.0 1 0.0 2 0.0 0.4 1
+3 4 1.0 50 0.0 30 0.0 0.2 1
+3 2 0.0 3 1.0 4 1.0 0.1 1
+3 150 0.0 0 0.0 0 0.0 0.3 1
+3 12 1.0 11 1.0 3 0.0 0.4 1
+2 7 0.0 3 1.0 80 0.0 0.1 1
+2 35 0.1 80 0.0 20 0.0 0.3 1
+2 18 0.0 60 0.0 40 0.0 0.4 1
+2 14 0.1 25 0.0 3 1.0 0.2 1
+2 40 0.2 2 1.0 4 1.0 0.1 1
 """
 
 INLINE = frozenset(
@@ -78,18 +106,29 @@ FURNITURE_WORDS = frozenset(
     " promo related search share sharing sidebar social sponsor sponsored subscribe widget"
     " complementary contentinfo".split()
 )
+# Before or after these, a word tells about the layout or topic of an element.
+LAYOUT_WORDS = frozenset("has with without no category tag type format layout page".split())
 IMPLIED_ENDS = frozenset("p li dt dd tr td th option".split())
 _WORD = re.compile(r"[a-z]+")
 
 
+class Named:
+    """An open element whose class, id or role has a furniture word: the words
+    in it, those of them in an article, and whether it wraps an article."""
+
+    def __init__(self, layout: bool) -> None:
+        self.layout, self.words, self.article_words, self.wraps = layout, 0, 0, False
+
+
 class PageBlocks(HTMLParser):
     """Collects ``blocks``: text, words, words in links, whether the block is
-    in an article and whether in page furniture."""
+    in an article, whether in page furniture, and the named elements around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, bool, bool, tuple[Named, ...]]] = []
         self.open: list[tuple[str, str]] = []  # tag and what it marks
+        self.named: list[Named] = []
         self.depth: dict[str, int] = {}
         self.text: list[str] = []
         self.linked: list[str] = []
@@ -99,21 +138,30 @@ class PageBlocks(HTMLParser):
             return "unread"
         if tag in FURNITURE_TAGS or (tag == "header" and not self.depth.get("article", 0)):
             return "furniture"
+        if tag in ("article", "main"):
+            for element in self.named:
+                element.wraps = True
+            return "article"
         if tag not in ("html", "body"):
             named = {k: (v or "").lower() for k, v in attrs}
-            if "hidden" in named or FURNITURE_WORDS.intersection(
-                w for k in ("class", "id", "role") for w in _WORD.findall(named.get(k, ""))
-            ):
+            if "hidden" in named:
                 return "furniture"
-        return "article" if tag in ("article", "main") else "link" if tag == "a" else ""
+            names = [_WORD.findall(n) for k in ("class", "id", "role") for n in named.get(k, "").split()]
+            names = [n for n in names if FURNITURE_WORDS.intersection(n)]
+            if names:
+                self.named.append(Named(all(LAYOUT_WORDS.intersection(n) for n in names)))
+                return "named link" if tag == "a" else "named"
+        return "link" if tag == "a" else ""
 
     def _close(self, tag: str) -> None:
         """Close the innermost ``tag`` and all that is open inside it."""
         while self.open:
             name, mark = self.open.pop()
             self.depth[name + "/"] -= 1
-            if mark:
-                self.depth[mark] -= 1
+            for part in mark.split():
+                self.depth[part] -= 1
+                if part == "named":
+                    self.named.pop()
             if name == tag:
                 return
 
@@ -131,7 +179,7 @@ class PageBlocks(HTMLParser):
         if tag not in VOID:
             mark = self._mark(tag, attrs)
             self.open.append((tag, mark))
-            for name in (tag + "/", mark) if mark else (tag + "/",):
+            for name in (tag + "/", *mark.split()):
                 self.depth[name] = self.depth.get(name, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -152,14 +200,33 @@ class PageBlocks(HTMLParser):
     def flush(self) -> None:
         words = "".join(self.text).split()
         if words:
+            for element in self.named:
+                element.words += len(words)
+                element.article_words += len(words) * (self.depth.get("article", 0) > 0)
             self.blocks.append((
                 " ".join(words), len(words), len(" ".join(self.linked).split()),
                 self.depth.get("article", 0) > 0, self.depth.get("furniture", 0) > 0,
+                tuple(self.named),
             ))
         self.text, self.linked = [], []
 
 
-def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
+def _named(blocks: list) -> list[float]:
+    """How far the names around each block make it furniture: 1 for a plain
+    name; for elements that wrap an article or are named after their layout,
+    the share of the article's or page's words that lie outside them."""
+    page = sum(b[1] for b in blocks if not b[4])
+    article = sum(b[1] for b in blocks if b[3])
+
+    def degree(element: Named) -> float:
+        if element.wraps:
+            return 1 - element.article_words / max(article, 1)
+        return max(0.0, 1 - element.words / max(page, 1)) if element.layout else 1.0
+
+    return [max(map(degree, b[5]), default=0.0) for b in blocks]
+
+
+def block_features(blocks: list[tuple[str, int, int, bool, bool, tuple[Named, ...]]]) -> np.ndarray:
     """A row of FEATURES for each block of a page."""
     words, linked = (np.array([0, *(b[i] for b in blocks), 0], float) for i in (1, 2))
     links = np.minimum(linked / np.maximum(words, 1), 1)
@@ -168,7 +235,7 @@ def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray
         FURNITURE if b[4] else ARTICLE if b[3] else OUTSIDE if marked else UNMARKED for b in blocks
     ]
     return np.column_stack(
-        [place, words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:]]
+        [place, words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:], _named(blocks)]
     )
 
 

@@ -290,3 +290,15 @@ def test_main_text_leaves_page_furniture_out(spark):
     rows = {r.page_id: (r.text, r.n_chars) for r in main_text.extract_main_text(df).collect()}
     assert rows[0] == ("A & B\nFirst bold text.\nSecond one.", 34)
     assert rows[1] == rows[2] == rows[3] == ("", 0)
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article><h1>{0}</h1><p>{1}</article><div class="sidebar"><p>{2}</div></div>',
+    '<article class="post category-social"><h1>{0}</h1><p>{1}</article><div class="related"><article>{2}</article></div>',
+    '<div class="content has-sidebar"><h1>{0}</h1><p>{1}</p></div><div id="comments"><p>{2}</div>',
+    '<div class="header-page"><main class="social"><h1>{0}</h1><p>{1}<div class="share"><p>{2}</div></main></div>',
+])
+def test_names_of_wrappers_keep_the_article(page):
+    title, body, other = prose(31, 6), prose(32, 80), prose(33, 12)
+    tree = main_text.labelled_tree()
+    assert main_text.page_text(page.format(title, body, other), tree) == f"{title}\n{body}"
