@@ -138,12 +138,12 @@ def upsert_prices(
     stored = stored_matches(
         bars,
         keyed.where(F.col("symbol_id").isNotNull()),
-        ["symbol_id", "price_date", *PRICE_VALUES],
+        ["symbol_id", "price_date", *PRICE_VALUES, "batch_id"],
         incoming,
     ).select(
         "symbol_id",
         "price_date",
-        *[F.col(c).alias(f"_s_{c}") for c in PRICE_VALUES],
+        *[F.col(c).alias(f"_s_{c}") for c in (*PRICE_VALUES, "batch_id")],
         F.lit(True).alias("_stored"),
     )
     merged = keyed.join(stored, ["symbol_id", "price_date"], "left")
@@ -168,7 +168,7 @@ def upsert_prices(
         "action",
         F.when(a != "error", F.col("symbol_id")).alias("symbol_id"),
         *values,
-        F.when(takes_new, F.lit(batch_id)).alias("batch_id"),
+        F.when(takes_new, F.lit(batch_id)).when(a == "unchanged", F.col("_s_batch_id")).alias("batch_id"),
         F.when(takes_new, F.lit(now)).cast("timestamp_ntz").alias("updated_at"),
         F.when(takes_new, F.col("source_system")).alias("source_system"),
     )

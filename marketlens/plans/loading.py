@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import dimensions as dims
@@ -274,22 +274,22 @@ def build_fact_features(spark: SparkSession, root: str, out: str | None = None)
     table; rows whose values do not fit are counted as rejected.
 
     Only keys the table lacks are written, so running again with the same
-    ``out`` adds nothing. The features are computed once: their rejected rows
-    are counted while the others are written, and reported per run.
+    ``out`` adds nothing. The features are computed once, into a folder of the
+    run whose partitions ``fits=true`` and ``fits=false`` tell the two apart.
     """
     out = out or run_folder(spark, "fact_features")
     t = tables(spark, root)
+    run = f"run={uuid.uuid4().hex}"
     typed = loads.typed_feature_facts(active_feature_table(t.stored_bars, carry=("symbol_id",)))
-    rejected = Observation()
-    facts = typed.observe(rejected, F.count_if(~F.col("fits")).alias("rejected")).where("fits").drop("fits")
+    typed.write.partitionBy("fits").parquet(f"{out}/typed/{run}")
+    typed = spark.read.schema(typed.schema).parquet(f"{out}/typed/{run}")
+    facts = typed.where("fits").drop("fits")
     table = f"{out}/fact_features"
     if path_exists(spark, table):
         present = spark.read.parquet(table).select("symbol_key", "date_key")
         facts = facts.join(present, ["symbol_key", "date_key"], "left_anti").select(*facts.columns)
     facts.write.mode("append").parquet(table)
-    spark.createDataFrame([(rejected.get["rejected"],)], "rejected bigint").write.parquet(
-        f"{out}/report/run={uuid.uuid4().hex}"
-    )
+    typed.agg(F.count_if(~F.col("fits")).alias("rejected")).write.parquet(f"{out}/report/{run}")
     return spark.read.parquet(table)
 
 

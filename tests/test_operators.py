@@ -116,7 +116,7 @@ def test_upsert_actions(spark):
     assert out[("BBB", "2024-01-02")].action == "update"
     unchanged = out[("AAA", "2024-01-03")]
     assert unchanged.action == "unchanged" and unchanged.high_price == D("11.0000")
-    assert unchanged.updated_at is None and unchanged.batch_id is None
+    assert unchanged.updated_at is None and unchanged.batch_id == "b0"
     assert out[("ZZZ", "2024-01-02")].action == "error"
     assert out[("OLD", "2024-01-02")].action == "error" and out[("OLD", "2024-01-02")].symbol_id is None
     assert out[("AAA", "2024-01-04")].close_price == D("10.5000")
