@@ -6,12 +6,14 @@ document, page or query vector, over whole tables and whole texts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, languages, main_text, mixing, near_duplicates, personal_data,
-    quality, repeated_passages, token_counts, vector_search,
+    bpe, languages, lexical_search, main_text, mixing, near_duplicates, personal_data,
+    quality, repeated_passages, secret_scan, token_counts, vector_search,
 )
 
 
@@ -51,8 +53,13 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts, and all spans as
     kind:start:end; ``base_sha256`` digests those of the four base kinds."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs).select("doc_id", "personal_data")
-    base = [k.name for k in personal_data.BASE_KINDS]
+    found = personal_data.find_personal_data(docs)
+    return _span_digests(found, "personal_data", [k.name for k in personal_data.BASE_KINDS])
+
+
+def _span_digests(found: DataFrame, spans: str, base: Sequence[str]) -> DataFrame:
+    """doc_id, the number of spans of each ``base`` kind, the checksum of those
+    spans, and all spans as text."""
 
     def listed(spans):
         return F.array_join(
@@ -60,16 +67,29 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         )
 
     def counted(kind):
-        return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long")
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
-    return found.select(
+    return found.select("doc_id", spans).select(
         "doc_id",
         *[counted(kind).alias(f"n_{kind}") for kind in base],
-        F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
-        listed(F.col("personal_data")).alias("spans"),
+        F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        listed(F.col(spans)).alias("spans"),
     )
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts of the kinds found by pattern, whose
+    spans ``base_sha256`` digests, and all spans as kind:start:end."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return _span_digests(secret_scan.find_secrets(docs), "secrets", secret_scan.BASE_KINDS)
+
+
+def document_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return lexical_search.rank_documents(docs, _table(spark, root, "benchmark").select("item_id", "text"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Repetition and symbol statistics of every document, whether to keep it,
     and its text without the lines that recur on its source."""
