@@ -247,6 +247,24 @@ def encoded(df: DataFrame, text: Column, vocabulary: str) -> Column:
     return encode(text)
 
 
+def encoded_and_checked(df: DataFrame, text: Column, vocabulary: str) -> Column:
+    """``struct(ids, same)``: packed token ids of ``text``, and whether they
+    decode to the same text. One worker does both with one vocabulary."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids:binary,same:boolean>")
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = loaded(shared.value)
+        for batch in batches:
+            for block in row_blocks(batch, most_bytes=1 << 20):
+                texts = block.to_pylist()
+                ids = words.encode(texts)
+                same = [words.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(same, pa.bool_())], ["ids", "same"])
+
+    return check.asNondeterministic()(text)
+
+
 def decoded(df: DataFrame, ids: Column, vocabulary: str) -> Column:
     """The texts of packed token ids; null ids give an empty text."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)

@@ -88,7 +88,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _hashed(struct: str, fields):
-    """An Arrow UDF from texts to ``struct``, whose values ``fields`` takes from a set."""
+    """An Arrow UDF from texts to ``struct``, whose values ``fields`` takes from a set.
+
+    It counts as not deterministic, so that Spark doesn't run it again for each
+    filter on its result, nor before the join that leaves few texts.
+    """
 
     @F.arrow_udf(struct)
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -96,7 +100,7 @@ def _hashed(struct: str, fields):
             for block in row_blocks(batch, most_bytes=1 << 20):
                 yield fields(shingle_sets(block))
 
-    return convert
+    return convert.asNondeterministic()
 
 
 def _prints(sets: list[np.ndarray]) -> pa.Array:
