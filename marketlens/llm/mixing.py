@@ -21,6 +21,9 @@ TOPIC_WORDS = {
 }
 OTHER = "other"
 
+LEAST_SHARE = 0.001  # of all tokens; a scarcer source, language or topic doesn't steer the mix
+MOST_WEIGHT = 10.0  # so a sample has a tenth of the tokens at least, unless less is asked for
+
 # Every source alike, half of all tokens English, little legal and technical text.
 BALANCED = {"source": {}, "lang": {"en": 0.5}, "topic": {"legal": 0.03, "technical": 0.02}}
 
@@ -40,32 +43,43 @@ def estimated_tokens(text: Column) -> Column:
 
 def rake(cells: DataFrame, targets: dict[str, dict[str, float]], rounds: int) -> DataFrame:
     """``cells`` with ``weight``: ``tokens`` scaled so that each column of
-    ``targets`` has its target shares.
+    ``targets`` has its target shares, as far as bounded weights allow.
 
     Values that a target doesn't name share what it leaves over, in
     proportion to their tokens; an empty target asks for equal shares of all
-    values present. Targets for absent values are spread over the rest.
+    values present. Targets for absent values are spread over the rest, and so
+    are those for values with less than ``LEAST_SHARE`` of all tokens. No
+    cell weighs more than ``MOST_WEIGHT`` times its tokens; the others make up
+    for what that leaves open.
     """
-    weight = F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0)))
-    cells = cells.withColumn("weight", weight)
+    everything = Window.partitionBy(F.lit(0))
+    natural = F.col("tokens") / F.sum("tokens").over(everything)
+    cells = cells.withColumn("__natural", natural).withColumn("weight", F.col("__natural"))
     goals = []
     for column, shares in targets.items():
         own = Window.partitionBy(column)
-        goal = f"__goal_{column}"
+        goal, part = f"__goal_{column}", f"__part_{column}"
+        cells = cells.withColumn(part, F.sum("__natural").over(own)).withColumn(goal, 1 / F.count("*").over(own))
+        steers = F.col(part) >= LEAST_SHARE
         if shares:
             named = F.create_map(*[F.lit(x) for item in shares.items() for x in item])
             left = max(0.0, 1.0 - sum(shares.values()))
-            unnamed = F.sum(F.when(~F.col(column).isin(*shares), F.col("weight"))).over(Window.partitionBy(F.lit(0)))
-            share = F.coalesce(named[F.col(column)], left * F.sum("weight").over(own) / unnamed)
+            unnamed = F.sum(F.when(steers & ~F.col(column).isin(*shares), F.col("__natural"))).over(everything)
+            share = F.coalesce(named[F.col(column)], left * F.col(part) / unnamed)
         else:
-            share = F.lit(1.0)
-        cells = cells.withColumn(goal, share)
+            share = 1 / F.sum(F.when(steers, F.col(goal))).over(everything)
+        scarce = F.coalesce(F.sum(F.when(~steers, F.col("__natural"))).over(everything), F.lit(0.0))
+        cells = cells.withColumn(goal, F.when(steers, share * (1 - scarce))).drop(part)
         goals.append((column, goal, own))
+    most = MOST_WEIGHT * F.col("__natural")
     for _ in range(rounds):
         for column, goal, own in goals:
-            cells = cells.withColumn("weight", F.col("weight") * F.col(goal) / F.sum("weight").over(own))
-    total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    return cells.withColumn("weight", F.col("weight") / total).drop(*[g for _, g, _ in goals])
+            scaled = F.col("weight") * F.col(goal) / F.sum("weight").over(own)
+            cells = cells.withColumn("weight", F.least(F.coalesce(scaled, F.col("weight")), most))
+    total = F.sum("weight").over(everything)
+    for _ in range(3):
+        cells = cells.withColumn("weight", F.least(F.col("weight") / total, most))
+    return cells.withColumn("weight", F.col("weight") / total).drop("__natural", *[g for _, g, _ in goals])
 
 
 def mix(
@@ -83,8 +97,9 @@ def mix(
     ``targets`` maps columns of ``docs`` to target shares of tokens by value.
     ``weight`` is what a token of the document's cell counts in the mix.
     ``probability`` is proportional to it, at a rate that keeps about the
-    share ``keep`` of all tokens, or less: the scarcest cell is kept whole at
-    most, so that the sample has the target shares too.
+    share ``keep`` of all tokens, or less: the cell with the highest weight is kept
+    whole at most, so that the sample has the same shares. ``reached_shares``
+    tells them.
     Null values form a cell value of their own; documents without text have
     weight 1 and are never sampled.
     """
@@ -108,3 +123,18 @@ def mix(
         .withColumn("sampled", drawn < F.col("probability"))
         .drop("__weight", "__rate", *[f"__{c}" for c in names])
     )
+
+
+def reached_shares(mixed: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """column, value, share of all tokens and share of the sampled tokens, for
+    every value of the columns of ``targets`` in a result of ``mix``."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c).cast("string"), F.lit(OTHER)).alias("value")) for c in targets]))
+    taken = F.when(F.col("sampled"), F.col("n_tokens")).otherwise(0)
+    sums = mixed.select(pairs.alias("of"), "n_tokens", taken.alias("taken")).groupBy("of").agg(
+        F.sum("n_tokens").alias("tokens"), F.sum("taken").alias("taken")
+    )
+    of_all = Window.partitionBy("of.column")
+    return sums.select(
+        "of.column", "of.value", (F.col("tokens") / F.sum("tokens").over(of_all)).alias("share"),
+        F.try_divide("taken", F.sum("taken").over(of_all)).alias("sampled_share"),
+    )

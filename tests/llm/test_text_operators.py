@@ -223,6 +223,28 @@ def test_sampled_rows_meet_the_targets(spark, keep):
     assert mixed.probability.max() == pytest.approx(min(1.0, keep * mixed.weight.max()))
 
 
+def test_sources_of_one_document_leave_the_sample_as_it_is(spark):
+    rows = [(i, "x" * 400, "en", f"s{i % 5}") for i in range(5000)]
+    few = [(5000 + i, "x" * 400, "en", f"tiny{i}") for i in range(3)]
+    schema = "doc_id long, text string, lang string, source string"
+    targets = {"source": {}, "lang": {"en": 0.5}}
+    kept = [
+        mixing.mix(spark.createDataFrame(x, schema), targets, keep=1.0).where("sampled").count() for x in (rows, rows + few)
+    ]
+    assert kept[0] > 4900 and abs(kept[1] - kept[0]) < 0.01 * kept[0]
+
+
+def test_reached_shares_of_a_scarce_source(spark):
+    # 1 % of the tokens can't become half of a sample; the sample stays a tenth of all at least.
+    rows = [(i, "x" * 400, "en", "small" if i % 100 == 0 else "big") for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix(docs, {"source": {}}, keep=1.0)
+    shares = {(r["column"], r["value"]): r for r in mixing.reached_shares(mixed, {"source": {}}).collect()}
+    assert mixed.where("sampled").count() >= 0.09 * len(rows)
+    assert shares["source", "small"].share == pytest.approx(0.01)
+    assert 0.08 < shares["source", "small"].sampled_share < 0.25
+
+
 def test_quality_counts_and_shared_lines(spark):
     run = "a b c d e f g h"
     notice = "this notice stands on every page of this host and says nothing at all to anyone who reads it here or there"
