@@ -54,11 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
-    vocabulary = bpe.read_vocabulary()
-    tokens = bpe.encode_documents(docs, vocabulary)
-    same = bpe.decoded(tokens, F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return tokens.withColumn("decodes", same).select(
-        "doc_id", "lang", "source", "n_tokens", "token_ids", "decodes"
+    found = docs.withColumn("found", bpe.encoded_and_checked(docs, F.col("text"), bpe.read_vocabulary()))
+    return found.select(
+        "doc_id", "lang", "source", bpe.token_count(F.col("found.ids")).alias("n_tokens"),
+        F.col("found.ids").alias("token_ids"), F.col("found.same").alias("decodes"),
     )
 
 
