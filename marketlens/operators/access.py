@@ -39,6 +39,24 @@ def allowed_sectors(grants: DataFrame, login: str) -> DataFrame:
     )
 
 
+def visible_rows(
+    rows: DataFrame,
+    symbols: DataFrame,
+    grants: DataFrame,
+    login: str,
+    roles: Iterable[str] | None = None,
+    key: str = "symbol_id",
+) -> DataFrame:
+    """Those of ``rows`` whose symbol (``key``) is in a sector that the login holds
+    a counting grant on. The symbol's own status plays no part."""
+    if _privileged(roles):
+        return rows
+    allowed = symbols.select(F.col("symbol_id").alias(key), "sector_id").join(
+        F.broadcast(allowed_sectors(grants, login)), "sector_id", "left_semi"
+    )
+    return rows.join(broadcast_if_small(allowed.select(key)), key, "left_semi").select(*rows.columns)
+
+
 def visible_prices(
     bars: DataFrame,
     symbols: DataFrame,
@@ -47,15 +65,26 @@ def visible_prices(
     roles: Iterable[str] | None = None,
 ) -> DataFrame:
     """The stored bars (active or not) the login may read."""
-    cols = ["price_id", "symbol_id", "symbol_code", "price_date", "close_price", "is_active"]
+    bars = bars.select("price_id", "symbol_id", "symbol_code", "price_date", "close_price", "is_active")
+    return visible_rows(bars, symbols, grants, login, roles)
+
+
+def blocked_feature_writes(
+    facts: DataFrame,
+    symbols: DataFrame,
+    grants: DataFrame,
+    login: str,
+    roles: Iterable[str] | None = None,
+) -> DataFrame:
+    """Incoming feature facts that the login may not write: exactly those that
+    ``visible_rows`` hides from it. ``sector_id`` is null for unlisted symbols."""
+    of_symbol = broadcast_if_small(symbols.select(F.col("symbol_id").alias("symbol_key"), "sector_id"))
+    keyed = facts.select("symbol_key", "symbol_code", "price_date").join(of_symbol, "symbol_key", "left")
     if _privileged(roles):
-        return bars.select(*cols)
-    allowed_symbols = symbols.select("symbol_id", "sector_id").join(
-        F.broadcast(allowed_sectors(grants, login)), "sector_id", "left_semi"
+        keyed = keyed.where(F.lit(False))
+    return keyed.join(F.broadcast(allowed_sectors(grants, login)), "sector_id", "left_anti").select(
+        "symbol_key", "symbol_code", "price_date", "sector_id"
     )
-    return bars.select(*cols).join(
-        broadcast_if_small(allowed_symbols.select("symbol_id")), "symbol_id", "left_semi"
-    ).select(*cols)
 
 
 def blocked_writes(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import access, extract, quality, reshape, runlog
 from marketlens.operators.indicators import active_feature_table
+from marketlens.operators.loads import build_fact_features
 from marketlens.operators.staging import stage_landed_prices
-from marketlens.plans.common import tables
+from marketlens.plans.common import features_of, tables
 from marketlens.runtime import run_folder
 
 
@@ -62,6 +63,40 @@ def blocked_writes(
     return access.blocked_writes(incoming, t.listed_symbols, t.access_grants, login, roles)
 
 
+def _feature_facts(t, features_path: str | None) -> DataFrame:
+    return build_fact_features(features_of(t, features_path=features_path))
+
+
+def visible_features(
+    spark: SparkSession, root: str, login: str = "QUANT_0000000", roles=(), features_path: str | None = None
+) -> DataFrame:
+    """The feature facts a login may read.
+
+    They are computed, or read from the feature table at ``features_path``,
+    before the filter, so their values don't depend on the reader.
+    """
+    t = tables(spark, root)
+    facts = _feature_facts(t, features_path)
+    return access.visible_rows(facts, t.listed_symbols, t.access_grants, login, roles, key="symbol_key").select(*facts.columns)
+
+
+def blocked_feature_writes(
+    spark: SparkSession, root: str, login: str = "QUANT_0000000", roles=(), features_path: str | None = None
+) -> DataFrame:
+    """Incoming feature facts a login may not write."""
+    t = tables(spark, root)
+    facts = _feature_facts(t, features_path)
+    return access.blocked_feature_writes(facts, t.listed_symbols, t.access_grants, login, roles)
+
+
+def write_features_if_permitted(
+    facts: DataFrame, path: str, symbols: DataFrame, grants: DataFrame, login: str, roles=()
+) -> None:
+    """Append feature facts to ``path`` only when the login may write all of them."""
+    access.refuse_blocked(access.blocked_feature_writes(facts, symbols, grants, login, roles))
+    facts.write.mode("append").parquet(path)
+
+
 def write_if_permitted(
     incoming: DataFrame,
     path: str,
