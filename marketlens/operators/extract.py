@@ -1,18 +1,18 @@
 """Incremental extracts of the price store for downstream copies.
 
-Candidates are ordered by (created_at, symbol_code, price_date). A page is
-cut from a parallel global ranking of the candidates, not from a sorted
-limit: a limit keeps ``batch_size`` rows per task and merges them all in one
-task, which grows with the number of partitions. Draining every page at once
-uses the same ranking instead of looping one query per page through the
-driver.
+Candidates are ordered by (created_at, symbol_code, price_date). Rows per load
+time tell where a page ends, so a page reads and sorts only what was loaded up to
+there. It is cut from a parallel global ranking, not from a sorted limit: a limit
+keeps ``batch_size`` rows per task and merges them all in one task, which grows
+with the number of partitions. Draining every page at once uses the same ranking
+instead of looping one query per page through the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import global_row_number
@@ -97,12 +97,24 @@ def first_in_order(rows: DataFrame, batch_size: int, order=CURSOR_ORDER) -> Data
     return ranked.where(F.col("_rank") <= batch_size).orderBy("_rank").drop("_rank")
 
 
+def page_end(candidates: DataFrame, batch_size: int) -> dt.datetime | None:
+    """The load time within which the first ``batch_size`` candidates end; None
+    if there are fewer. Only the rows of each load time are counted."""
+    counts = candidates.groupBy("created_at").agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.orderBy("created_at"))
+    return counts.select("created_at", so_far.alias("rows")).where(F.col("rows") >= batch_size).agg(F.min("created_at")).first()[0]
+
+
+def loaded_until(rows: DataFrame, end: dt.datetime | None) -> DataFrame:
+    return rows if end is None else rows.where(F.col("created_at") <= F.lit(end).cast("timestamp_ntz"))
+
+
 def extract_since_watermark(
     bars: DataFrame, symbols: DataFrame, watermark, batch_size: int = 50000
 ) -> DataFrame:
     """The oldest ``batch_size`` active bars loaded after the watermark."""
     candidates = extract_candidates(bars, symbols).where(after_cursor(watermark))
-    return first_in_order(candidates, batch_size)
+    return first_in_order(loaded_until(candidates, page_end(candidates, batch_size)), batch_size)
 
 
 def extract_all_pages(

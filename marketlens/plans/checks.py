@@ -168,8 +168,11 @@ def feature_extract_since(
     spark: SparkSession, root: str, watermark="2019-01-01 00:00:00", batch_size: int = 50000
 ) -> DataFrame:
     """The oldest page of feature rows whose bars were loaded after a watermark."""
-    feats = active_feature_table(tables(spark, root).stored_bars, carry=("created_at",))
-    return extract.feature_extract_since(feats, watermark, batch_size)
+    bars = tables(spark, root).stored_bars
+    # Every active bar has one feature row, so the page's end shows before any is computed.
+    end = extract.page_end(bars.where("is_active").where(extract.after_cursor(watermark)), batch_size)
+    feats = active_feature_table(bars, carry=("created_at",))
+    return extract.feature_extract_since(extract.loaded_until(feats, end), watermark, batch_size)
 
 
 def clean_index_closes(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,7 @@ from marketlens.runtime import (
     require_replaceable,
     run_folder,
 )
+from marketlens.runs import Runs
 from marketlens.sources.csv_files import write_market_csv
 
 
@@ -241,32 +242,33 @@ def build_fact_prices(spark: SparkSession, root: str) -> DataFrame:
     return loads.build_fact_prices(staged, t.listed_symbols, t.sector_dim)
 
 
+def unmerged(landing: DataFrame, done: DataFrame | None) -> DataFrame:
+    """Landed rows of unprocessed batches that no committed run has taken."""
+    pending = landing.where(~F.col("is_processed"))
+    return pending if done is None else pending.join(F.broadcast(done.select("batch_id")), "batch_id", "left_anti").select(*landing.columns)
+
+
 def promote_landed_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Promote every unprocessed landed batch into the price facts, then mark
+    """Promote every unprocessed landed batch into the price facts, and mark
     those batches processed.
 
-    Progress is a log of promoted batch ids written after their facts: a
-    rerun skips logged batches, so a batch is promoted once even across a
-    stop. Facts are appended laid out by date_key; the promoted batches'
-    landed rows are rewritten with ``is_processed = true`` (partitioned by
-    batch) and no landed row is dropped.
+    The names of the batches, their facts (laid out by date) and their landed rows
+    with ``is_processed = true`` become visible together when the run commits. A
+    rerun with the same ``out`` takes the batches that no committed run has, so a
+    stop anywhere neither repeats facts nor leaves rows unmarked.
     """
-    out = out or run_folder(spark, "promote")
+    runs = Runs(spark, out or run_folder(spark, "promote"))
     t = tables(spark, root)
-    log_path = f"{out}/promoted_batches"
-    pending = t.bar_landing.where(~F.col("is_processed"))
-    if path_exists(spark, log_path):
-        pending = pending.join(spark.read.parquet(log_path), "batch_id", "left_anti")
+    pending = unmerged(t.bar_landing, runs.whole("promoted_batches"))
+    batches = runs.write("promoted_batches", pending.select("batch_id").distinct())
+    pending = pending.join(F.broadcast(batches), "batch_id", "left_semi").select(*pending.columns)
     staged = staging.latest_per_key(
         staging.valid_landing(pending).select(*staging.STAGED_COLUMNS)
     ).select(*staging.STAGED_COLUMNS)
-    facts = loads.build_fact_prices(staged, t.listed_symbols, t.sector_dim)
-    loads.append_facts(facts, f"{out}/fact_prices")
-    batches = pending.select("batch_id").distinct()
-    batches.write.mode("append").parquet(log_path)
-    marked = pending.withColumn("is_processed", F.lit(True))
-    marked.write.mode("append").partitionBy("batch_id").parquet(f"{out}/bar_landing_promoted")
-    return spark.read.parquet(f"{out}/fact_prices")
+    loads.append_facts(loads.build_fact_prices(staged, t.listed_symbols, t.sector_dim), runs.part("fact_prices"))
+    runs.write("bar_landing_promoted", pending.withColumn("is_processed", F.lit(True)))
+    runs.commit()
+    return runs.whole("fact_prices")
 
 
 def build_fact_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -301,3 +301,16 @@ def test_flatten_keeps_tickers_with_dots_and_spaces(spark):
         ("BRK.B", "2024-01-02", 1.5),
         ("BRK.B", "2024-01-03", 1.6),
     ]
+
+
+def test_page_ends_within_a_load_time(spark):
+    from marketlens.operators import extract
+
+    # Made-up bars of three loads; the page ends inside the second.
+    rows = [(1, f"S{n:02}", DAY, T0 + dt.timedelta(days=n // 4), True) for n in range(12)]
+    bars = spark.createDataFrame(rows, "symbol_id long, symbol_code string, price_date date, created_at timestamp_ntz, is_active boolean")
+    assert extract.page_end(bars, 6) == T0 + dt.timedelta(days=1)
+    assert extract.page_end(bars, 8) == T0 + dt.timedelta(days=1)
+    assert extract.page_end(bars, 13) is None
+    page = extract.first_in_order(extract.loaded_until(bars, extract.page_end(bars, 6)), 6)
+    assert [r.symbol_code for r in page.collect()] == [f"S{n:02}" for n in range(6)]
