@@ -50,6 +50,13 @@ LABELLED = """
 2 4 0.0 3 0.0 2 0.0 0.0 0
 2 30 0.9 12 0.8 20 0.9 0.0 0
 2 8 0.5 3 1.0 0 0.0 0.0 0
+2 4 0.0 60 0.0 50 0.0 0.0 1
+2 2 0.0 35 0.0 90 0.1 0.0 1
+2 3 0.0 0 0.0 70 0.0 0.0 1
+2 8 0.0 3 1.0 2 1.0 0.0 0
+2 12 0.0 4 1.0 3 1.0 0.0 0
+2 20 0.0 2 0.9 5 1.0 0.0 0
+2 9 0.0 2 1.0 0 0.0 0.0 0
 1 2 1.0 0 0.0 3 1.0 0.0 0
 1 8 0.0 2 1.0 9 0.0 0.0 0
 1 45 0.0 70 0.0 5 0.3 0.0 0
@@ -108,6 +115,8 @@ FURNITURE_WORDS = frozenset(
 )
 # Before or after these, a word tells about the layout or topic of an element.
 LAYOUT_WORDS = frozenset("has with without no category tag type format layout page".split())
+# Their own names tell about the text, not about the page.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dd dt td th".split())
 IMPLIED_ENDS = frozenset("p li dt dd tr td th option".split())
 _WORD = re.compile(r"[a-z]+")
 
@@ -147,8 +156,9 @@ class PageBlocks(HTMLParser):
             if "hidden" in named:
                 return "furniture"
             names = [_WORD.findall(n) for k in ("class", "id", "role") for n in named.get(k, "").split()]
-            names = [n for n in names if FURNITURE_WORDS.intersection(n)]
-            if names:
+            # "comment-on-law" is a topic; "reader-comments" has comments for half its words.
+            names = [n for n in names if 2 * sum(w in FURNITURE_WORDS for w in n) >= max(1, len(n))]
+            if names and tag not in TEXT_TAGS:
                 self.named.append(Named(all(LAYOUT_WORDS.intersection(n) for n in names)))
                 return "named link" if tag == "a" else "named"
         return "link" if tag == "a" else ""
@@ -183,7 +193,9 @@ class PageBlocks(HTMLParser):
                 self.depth[name] = self.depth.get(name, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        """``<svg/>`` and ``<math/>`` hold nothing; in other tags the slash means nothing."""
+        if tag not in ("svg", "math"):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

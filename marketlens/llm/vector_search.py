@@ -18,6 +18,8 @@ SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
 LEAF_ROWS = 256
 AT_ONCE = 256  # queries scored together
+LARGE = 2.0**46  # scores from here on leave no room for the ranks of ids beside them
+LOWEST = -(2**63)
 
 _FOUND = "query_id long, vec_id long, score long"
 
@@ -32,8 +34,8 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of components, shorter vectors filled up with zeros."""
     vectors = vectors.combine_chunks()
     sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    out = np.zeros((len(sizes), width))
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(sizes), width), np.int64)
     out[np.arange(width) < sizes[:, None]] = flat
     return out
 
@@ -93,21 +95,38 @@ def search_shard(
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def search_large(
+    vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for components whose products a double can't hold exactly: all
+    scores of the shard, in whole numbers."""
+    found = []
+    for first in range(0, len(queries), AT_ONCE // 8):
+        scores = queries[first : first + AT_ONCE // 8] @ vectors.T
+        for row, (each, query, least) in enumerate(zip(scores, own[first:], floor[first:]), first):
+            some = np.flatnonzero((ids != query) & (each >= least))
+            best = some[np.lexsort((ids[some], ~each[some]))[:k]]
+            found.append((np.full(len(best), row), ids[best], each[best]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def top_inner_products(
     vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", components: str = "components"
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` vectors with the
     highest inner product for every query, ties to smaller ids.
 
-    Both sides hold whole-numbered ``components`` (products must stay under
-    2^46); a query's own id is no answer. Rows with null ids or components
-    take no part, and shorter vectors count as filled up with zeros.
-    Repeated rows of one id are separate answers.
+    Both sides hold whole-numbered ``components`` whose scores fit a long; a
+    query's own id is no answer. Rows with null ids or components take no part,
+    and shorter vectors count as filled up with zeros. Repeated rows of one id
+    are separate answers, but one query: the one whose components sort first.
+    Shards with products from 2^46 on are searched whole instead of by tree.
     """
     vectors, queries = (
         df.select(F.col(key).cast("long").alias("id"), F.col(components).alias("v")).dropna()
         for df in (vectors, queries)
     )
+    queries = queries.groupBy("id").agg(F.min("v").alias("v"))
     size = vectors.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
     shards = max(1, -(-size["n"] // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
@@ -119,7 +138,12 @@ def top_inner_products(
             return pa.table({"query_id": [], "vec_id": [], "score": []}, schema)
         own, ids = right["id"].to_numpy(), left["id"].to_numpy()
         floor = right["floor"].to_numpy()
-        q, found, scores = search_shard(_matrix(left["v"], width), ids, _matrix(right["v"], width), own, floor, k)
+        held, asked = _matrix(left["v"], width), _matrix(right["v"], width)
+        largest = np.abs(held.astype(float)).max(initial=0) * np.abs(asked.astype(float)).max(initial=0) * width
+        if largest < LARGE:
+            q, found, scores = search_shard(held.astype(float), ids, asked.astype(float), own, floor, k)
+        else:
+            q, found, scores = search_large(held, ids, asked, own, floor, k)
         return pa.table({"query_id": own[q], "vec_id": found, "score": scores}, schema)
 
     schema = pa.schema([(c, pa.int64()) for c in ("query_id", "vec_id", "score")])
@@ -131,11 +155,11 @@ def top_inner_products(
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     asked = queries.withColumn("block", block)
-    home = searched(asked.withColumn("shard", shard).withColumn("floor", F.lit(-(2**46)).cast("long")))
+    home = searched(asked.withColumn("shard", shard).withColumn("floor", F.lit(LOWEST)))
     found = home
     if shards > 1:
         kth = home.groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
-        floor = F.coalesce(F.when(F.col("n") >= k, F.col("floor")), F.lit(-(2**46))).cast("long")
+        floor = F.coalesce(F.when(F.col("n") >= k, F.col("floor")), F.lit(LOWEST))
         others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != shard))
         rest = (
             asked.join(kth, F.col("id") == F.col("query_id"), "left")

@@ -142,6 +142,20 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     assert not vector_search.top_inner_products(df.limit(0), df.limit(0)).collect()
 
 
+@pytest.mark.parametrize("shard_rows", [4, 100])
+def test_vector_search_of_large_components_and_repeated_queries(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", shard_rows)
+    vectors = {0: [2**30, 5], 1: [-(2**30), 1], 2: [2**30 + 1, 0], 3: [1, 1], 4: [-(2**31), -7], 5: [2**30, 5], 6: [0, 0], 7: [3, 2**31]}
+    df = spark.createDataFrame([*vectors.items(), (5, vectors[5])], "vec_id long, components array<long>")
+    found = vector_search.top_inner_products(df, df.where("vec_id in (0, 5)"), k=9).collect()
+    for query in (0, 5):
+        scores = [(-sum(a * b for a, b in zip(v, vectors[query], strict=True)), i) for i, v in vectors.items() if i != query]
+        if query != 5:
+            scores += [s for s in scores if s[1] == 5]  # a repeated row is a separate answer
+        got = sorted((x["rank"], x.vec_id, x.score) for x in found if x.query_id == query)
+        assert got == [(n, i, -s) for n, (s, i) in enumerate(sorted(scores), 1)]
+
+
 def test_personal_data_is_confirmed_and_hidden(spark):
     # All of these are made up for the test.
     texts = [
@@ -324,3 +338,25 @@ def test_names_of_wrappers_keep_the_article(page):
     title, body, other = prose(31, 6), prose(32, 80), prose(33, 12)
     tree = main_text.labelled_tree()
     assert main_text.page_text(page.format(title, body, other), tree) == f"{title}\n{body}"
+
+
+def test_article_text_stays_whatever_its_names(spark):
+    words = "plain words of a story that goes on for a while " * 3
+    html = (
+        f'<article><h1>Title</h1><p class="search">{words}</p><section id="comment-on-law"><p>{words}</p></section>'
+        f'<p>Before<svg/> and after.</p><p hidden>secret</p><div class="reader-comments"><p>{words} No!</p></div></article>'
+    )
+    found = main_text.page_text(html, main_text.labelled_tree())
+    assert found == "\n".join(["Title", words.strip(), words.strip(), "Before and after."])
+
+
+def test_neighbours_decide_where_a_page_marks_no_article():
+    def used(tree):
+        return set() if isinstance(tree, float) else {main_text.FEATURES[tree[0]]} | used(tree[2]) | used(tree[3])
+
+    tree = main_text.labelled_tree()
+    assert used(tree) & {"words_before", "links_before", "words_after", "links_after"}
+    story, links = "<p>" + "plain words of a story " * 12 + "</p>", '<div><a href="/">One</a> <a href="/">Two</a></div>'
+    line = "<div>Eight words stand here between two other blocks</div>"
+    assert line[5:-6] in main_text.page_text(story + line + story, tree)
+    assert line[5:-6] not in main_text.page_text(story + links + line + links, tree)
