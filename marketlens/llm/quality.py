@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.runtime import broadcast_if_small, run_folder
+from marketlens.runtime import run_folder
 
 SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -84,62 +84,68 @@ def _plain(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
-def shared_line_words(
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def recurring_lines(
     docs: DataFrame,
     key: str,
     host: str,
     text: str = "text",
     least_documents: int = 5,
+    least_share: float = 0.1,
 ) -> DataFrame:
-    """``key``, ``host``, ``n_shared_words`` and ``shared_lines`` (hashes) of the
-    documents with lines that recur on their host.
+    """``key``, ``host`` and ``shared_lines`` (hashes) of the documents with
+    lines that recur on their host.
 
     A line recurs when more than ``least_documents`` distinct documents of its
-    host have it, in any case and spacing at its ends. Documents are told apart
-    by the start and the end of their longest other line, and those that have
-    one of the two in common are copies: a group of copies counts once at most,
-    so its own text doesn't recur. A null host is a host of its own, "".
+    host have it, in any case and spacing at its ends. Copies are no distinct
+    documents. So a document counts for a line only by another line of its own:
+    one that at most half as many documents have, in whole or edited at one end.
+    Documents whose own lines begin or end alike count once, and those that count
+    must be ``least_share`` of all that have the line, as a few copies are edited
+    at both ends. A null host is a host of its own, "".
     """
-    every = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    sized = F.transform("every", lambda x: F.struct(F.length(F.trim(x)), _plain(x)))
-    marks = F.transform(
-        F.slice(F.sort_array(F.array_distinct("sized"), asc=False), 1, 2),
-        lambda x: F.struct(
-            F.xxhash64(x["line"]),
-            F.xxhash64(F.left(x["line"], F.lit(MARK_CHARS))),
-            F.xxhash64(F.right(x["line"], F.lit(MARK_CHARS))),
-        ),
-    ).cast("array<struct<line:bigint,head:bigint,tail:bigint>>")
     lines = (
-        docs.select(F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("host"), every.alias("every"))
-        .withColumn("sized", sized.cast("array<struct<n:int,line:string>>"))
-        .select("key", "host", marks.alias("marks"), F.explode("every").alias("line"))
-        .select("key", "host", "marks", F.xxhash64(_plain(F.col("line"))).alias("line"), F.size(words_of(F.col("line"))).alias("words"))
+        docs.select(F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.explode(F.split(text, "\n")).alias("line"))
+        .select("key", "host", _plain(F.col("line")).alias("line"))
+        .where(F.translate("line", SPACE_CHARS, "") != "")
+    )
+    lines = _stored(
+        lines.select(
+            "key", "host", F.xxhash64("line").alias("line"), F.length("line").alias("size"),
+            F.xxhash64(F.left("line", F.lit(MARK_CHARS))).alias("head"),
+            F.xxhash64(F.right("line", F.lit(MARK_CHARS)), F.lit(1)).alias("tail"),
+        ),
+        "lines",
     )
-    other = F.when(F.col("marks")[0]["line"] != F.col("line"), F.col("marks")[0]).otherwise(F.get("marks", F.lit(1)))
-    lines = lines.select("key", "host", "line", "words", other["head"].alias("head"), other["tail"].alias("tail"))
-    path = run_folder(docs.sparkSession, "shared_lines")
-    lines.write.parquet(path)
-    lines = docs.sparkSession.read.parquet(path)
-
-    often = lines.groupBy("host", "line").agg(F.count("*").alias("rows")).where(F.col("rows") > least_documents)
-    path = run_folder(docs.sparkSession, "often_lines")
-    lines.join(often.drop("rows"), ["host", "line"]).write.parquet(path)
-    lines = docs.sparkSession.read.parquet(path)
-    ends = F.posexplode(F.array("head", "tail")).alias("end", "mark")
-    common = (
-        lines.select("host", "line", "head", "tail").distinct()
-        .select("host", "line", F.struct("head", "tail").alias("document"), ends)
-        .groupBy("host", "line", "end", "mark").agg(F.count("*").alias("having"), F.min("document").alias("document"))
-        .where("having = 1")
-        .groupBy("host", "line", "document").agg(F.count("*").alias("ends")).where("ends = 2")
-        .groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > least_documents)
+    often = _stored(
+        lines.groupBy("host", "line").agg(F.count("*").alias("having"), F.first("head").alias("head"), F.first("tail").alias("tail"))
+        .where(F.col("having") > least_documents),
+        "often_lines",
+    )
+    alike = often.select("host", "having", F.explode(F.array("head", "tail")).alias("end")).groupBy("host", "end").agg(F.max("having").alias("alike"))
+    own = (
+        lines.join(alike.withColumnsRenamed({"end": "head", "alike": "heads"}), ["host", "head"], "left")
+        .join(alike.withColumnsRenamed({"end": "tail", "alike": "tails"}), ["host", "tail"], "left")
+        .select("key", "host", "size", "head", "tail", F.coalesce(F.greatest("heads", "tails"), F.lit(1)).alias("alike"))
+        .groupBy("key", "host").agg(F.max(F.struct((-F.col("alike")).alias("rarity"), "size", "head", "tail")).alias("own"))
+        .select("key", "host", (-F.col("own.rarity")).alias("alike"), "own.head", "own.tail")
+    )
+    having = _stored(lines.select("key", "host", "line").join(often.select("host", "line", "having"), ["host", "line"]), "having_lines")
+    recurring = (
+        having.join(own, ["key", "host"]).where(2 * F.col("alike") <= F.col("having"))
+        .groupBy("host", "line", "having").agg(
+            F.count_distinct("head").alias("heads"), F.count_distinct("tail").alias("tails")
+        )
+        .where(F.least("heads", "tails") > F.greatest(F.lit(least_documents), least_share * F.col("having")))
         .select("host", "line")
     )
-    return (
-        lines.join(common, ["host", "line"])
-        .groupBy(F.col("key").alias(key), F.col("host").alias(host))
-        .agg(F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines"))
+    return having.join(recurring, ["host", "line"]).groupBy(F.col("key").alias(key), F.col("host").alias(host)).agg(
+        F.collect_set("line").alias("shared_lines")
     )
 
 
@@ -160,11 +166,10 @@ def judge_quality(
     ``most_repeated`` of them repeated. ``kept`` also needs ``least_words``
     words, and ``least_own`` of all words, in the own text.
     """
-    path = run_folder(docs.sparkSession, "shared_words")
-    shared_line_words(docs, key, host, text).select(
+    shared = recurring_lines(docs, key, host, text).select(
         F.col(key).alias("__key"), F.col(host).alias("__host"), F.col("shared_lines").alias("__shared")
-    ).write.parquet(path)
-    shared = broadcast_if_small(docs.sparkSession.read.parquet(path))
+    )
+    shared = _stored(shared, "shared_lines")
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > round(100 * most_repeated) * F.col("n_words")
     )

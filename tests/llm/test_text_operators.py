@@ -266,7 +266,7 @@ def test_quality_counts_and_shared_lines(spark):
     judged = quality.text_statistics(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.n_repeat_words for r in judged[:4]] == [0, 0, 16, 0]
     assert judged[3].n_dup_lines == 2 and judged[2].n_words == 20
-    shared = quality.shared_line_words(documents(spark, texts), "doc_id", "source", least_documents=5)
+    shared = quality.recurring_lines(documents(spark, texts), "doc_id", "source", least_documents=5)
     assert {r.doc_id for r in shared.collect()} == set(range(4, 12))
 
 
@@ -285,6 +285,16 @@ def test_recurring_lines_are_removed_but_not_the_text_of_copies(spark):
     assert all(r.kept and r.own_text == texts[r.doc_id] for r in judged[9:])
 
 
+def test_every_notice_of_a_host_is_removed(spark):
+    notices = [" ".join(["Made-up notice", prose(400 + i, 40)]) for i in range(3)]
+    own = [f"{prose(500 + i, 12)}\n{prose(700 + i, 14)}" for i in range(40)]
+    pages = ["\n".join([notices[0], text, *notices[1:]]) for text in own]
+    copied = [pages[0]] * 30  # one page that was crawled again and again
+    judged = quality.judge_quality(documents(spark, pages + copied)).orderBy("doc_id").collect()
+    assert [r.own_text for r in judged] == own + [own[0]] * 30
+    assert all(r.kept == (r.n_words <= 26 / 0.2) for r in judged)
+
+
 def test_near_duplicates_match_brute_force(spark, odd_texts):
     texts = odd_texts + [" ".join([*prose(1, 120).split()[:100 + i], *prose(50 + i, 8).split()]) for i in range(20)]
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
