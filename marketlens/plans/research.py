@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import history, performance
+from marketlens.operators import history, peers, performance
 from marketlens.operators.staging import stage_landed_prices
+from marketlens.plans import features
 from marketlens.plans.common import tables
 
 
@@ -41,3 +42,13 @@ def sector_indexes(spark: SparkSession, root: str) -> DataFrame:
     """A daily index of each sector from its members' returns."""
     t = tables(spark, root)
     return performance.sector_indexes(t.stored_bars, t.listed_symbols, t.sector_dim)
+
+
+def correlated_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The ten symbols that move most closely with each symbol."""
+    return peers.correlated_symbols(features.daily_returns(spark, root))
+
+
+def indicator_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What the market's fifths by each indicator earned on the next day."""
+    return peers.indicator_returns(tables(spark, root).stored_bars)
