@@ -169,7 +169,8 @@ def judge_quality(
     shared = recurring_lines(docs, key, host, text).select(
         F.col(key).alias("__key"), F.col(host).alias("__host"), F.col("shared_lines").alias("__shared")
     )
-    shared = _stored(shared, "shared_lines")
+    # Has a row for most documents of a host with notices, so it grows with them: never broadcast.
+    shared = _stored(shared, "shared_lines").hint("merge")
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > round(100 * most_repeated) * F.col("n_words")
     )
