@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.indicators import FEATURE_COLUMNS, feature_table
 from marketlens.operators.staging import PRICES, typed_landing, valid_landing
-from marketlens.runtime import broadcast_if_small
+from marketlens.runtime import broadcast_if_small, cut_lineage
 
 BAR = ("symbol_code", "price_date")
+INDICATORS = tuple(c for c in FEATURE_COLUMNS if c != "target_next_day_up")
+# Bars before the first wanted one: 20 times the longest exponential span, and the longest window.
+WARMUP_BARS = 20 * (26 + 1) + 50
 VERSION_COLUMNS = (*BAR, "version", *PRICES, "volume", "batch_id", "known_from", "known_to")
 
 
@@ -130,3 +134,60 @@ def missing_bars(bars: DataFrame, staged: DataFrame) -> DataFrame:
         F.min("price_date").alias("first_missing"), F.max("price_date").alias("last_missing"),
         F.count("*").alias("missing_days"), F.count("landed").alias("fillable_days"),
     ).drop("first")
+
+
+def _histories(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``arrivals`` (symbol_code, known_at, first_date, last_date) with ``history``:
+    a number that stays the same while a symbol only gains newer bars.
+
+    A new history starts when a bar changes or comes that is not newer than all
+    bars that arrived before, so one state of the prices serves a whole history.
+    """
+    none = F.lit(None)
+    events = changes.select("symbol_code", F.col("known_from").alias("at"), F.lit(0).alias("arrival"), "price_date", none.cast("date").alias("first_date"), none.cast("date").alias("last_date"))
+    events = events.unionByName(arrivals.select(
+        "symbol_code", F.col("known_at").alias("at"), F.lit(1).alias("arrival"), none.cast("date").alias("price_date"), "first_date", "last_date"
+    ))
+    in_time = Window.partitionBy("symbol_code").orderBy("at", "arrival")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    steps = events.withColumn("step", F.coalesce(F.sum("arrival").over(earlier), F.lit(0))).groupBy("symbol_code", "step").agg(
+        F.max(F.when(F.col("arrival") == 1, F.col("at"))).alias("known_at"), F.min("price_date").alias("changed_from"),
+        F.max("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+    ).where("known_at is not null")
+    by_step = Window.partitionBy("symbol_code").orderBy("step")
+    newest = F.max("last_date").over(by_step.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.coalesce((F.col("changed_from") <= newest).cast("int"), F.lit(0))
+    return steps.withColumn("breaks", breaks).withColumn("history", F.sum("breaks").over(by_step)).drop("breaks", "step", "changed_from")
+
+
+def point_in_time_features(landing: DataFrame) -> DataFrame:
+    """Every landed bar's indicators as they stood when the bar first arrived.
+
+    A bar is known once the batch of its first valid row has landed whole
+    (``known_at``). Its indicators see the prices of that moment, so corrections
+    and late bars that landed afterwards never change them.
+
+    The indicators are computed once per symbol and history (see ``_histories``),
+    with a warm-up of ``WARMUP_BARS``: a symbol without corrections costs one
+    pass, and each correction or late bar one more pass over its warm-up.
+    """
+    versions = cut_lineage(bar_versions(landing).select(*BAR, "version", "close_price", "batch_id", "known_from", "known_to"))
+    batches = landing.groupBy(F.col("batch_id").alias("batch")).agg(F.max("landed_at").alias("known_at"))
+    bars = versions.where("version = 1").join(batches, F.col("batch_id").eqNullSafe(F.col("batch"))).select(*BAR, "known_at")
+    arrivals = bars.groupBy("symbol_code", "known_at").agg(F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
+    histories = cut_lineage(_histories(versions, arrivals))
+    wanted = bars.join(histories.select("symbol_code", "known_at", "history"), ["symbol_code", "known_at"])
+    spans = histories.groupBy("symbol_code", "history").agg(
+        F.max("known_at").alias("as_of"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    )
+    then = (F.col("known_from") <= F.col("as_of")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("as_of")))
+    known = versions.join(spans, "symbol_code").where(then & (F.col("price_date") <= F.col("last_date")))
+    backwards = Window.partitionBy("symbol_code", "history").orderBy(F.desc("price_date"))
+    before = F.count_if(F.col("price_date") < F.col("first_date")).over(backwards)
+    known = known.withColumn("before", before).where(F.col("before") <= WARMUP_BARS).select(*BAR, "history", "close_price")
+    series = known.join(wanted, [*BAR, "history"], "left").select(
+        F.concat_ws("\n", "symbol_code", "history").alias("symbol_code"), F.col("symbol_code").alias("code"),
+        "price_date", "close_price", "known_at",
+    )
+    found = feature_table(series, carry=("code", "known_at")).where("known_at is not null")
+    return found.select(F.col("code").alias("symbol_code"), "price_date", "known_at", "close_price", *INDICATORS)

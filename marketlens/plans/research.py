@@ -8,6 +8,7 @@ from marketlens.operators import history, peers, performance
 from marketlens.operators.staging import stage_landed_prices
 from marketlens.plans import features
 from marketlens.plans.common import tables
+from marketlens.runtime import run_folder
 
 
 def bar_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -52,3 +53,11 @@ def correlated_symbols(spark: SparkSession, root: str) -> DataFrame:
 def indicator_returns(spark: SparkSession, root: str) -> DataFrame:
     """What the market's fifths by each indicator earned on the next day."""
     return peers.indicator_returns(tables(spark, root).stored_bars)
+
+
+def point_in_time_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the research data set without look-ahead: each landed bar's
+    indicators as they stood when it first arrived."""
+    out = out or run_folder(spark, "point_in_time_features")
+    history.point_in_time_features(tables(spark, root).bar_landing).write.parquet(out)
+    return spark.read.parquet(out)
