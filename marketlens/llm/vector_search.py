@@ -131,7 +131,9 @@ def top_inner_products(
     shards = max(1, -(-size["n"] // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     width = size["width"] or 0
-    shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))
+    # Both sides need keys of one type: equal numbers of other types go to other partitions.
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:

@@ -156,6 +156,26 @@ def test_vector_search_of_large_components_and_repeated_queries(spark, monkeypat
         assert got == [(n, i, -s) for n, (s, i) in enumerate(sorted(scores), 1)]
 
 
+def test_vector_search_over_many_partitions(spark, monkeypatch):
+    """Vectors and queries of a shard meet, however many partitions the keys are dealt to."""
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 50)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 10)
+    vectors = np.random.default_rng(2).integers(-99, 99, (300, 5))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, components array<long>")
+    kept = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "31")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = vector_search.top_inner_products(df, df.where("vec_id % 10 = 0"), k=4).collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    for q in range(0, 300, 10):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:4]
+        assert sorted((x["rank"], x.vec_id, x.score) for x in found if x.query_id == q) == [(n, i, scores[i]) for n, i in enumerate(best, 1)]
+
+
 def test_personal_data_is_confirmed_and_hidden(spark):
     # All of these are made up for the test.
     texts = [
