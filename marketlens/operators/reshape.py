@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.runtime import broadcast_if_small
+
 # Fields of one ticker's quote in a wide vendor frame.
 QUOTE_FIELDS = ("Open", "High", "Low", "Close", "Volume")
 
@@ -20,14 +22,31 @@ def flatten_wide_quotes(wide: DataFrame, date_col: str = "Date") -> DataFrame:
     absent ticker is simply not there.
     """
     tickers = [c for c in wide.columns if c != date_col]
+    return _long_bars(wide, date_col, tickers)
+
+
+def flatten_quote_sheets(sheets: DataFrame, headers: DataFrame, date_col: str = "Date") -> DataFrame:
+    """The same for markets with more tickers than a frame can have columns.
+
+    The quotes then come in sheets that share their column names: ``sheets`` has
+    a row per ``sheet`` and date, and ``headers`` (sheet, column, symbol_code)
+    names the ticker of each sheet's columns. Columns without one are skipped.
+    """
+    columns = [c for c in sheets.columns if c not in ("sheet", date_col)]
+    bars = _long_bars(sheets, date_col, columns, "column", ("sheet",))
+    return bars.join(broadcast_if_small(headers), ["sheet", "column"]).select("symbol_code", *bars.columns[2:])
+
+
+def _long_bars(wide: DataFrame, date_col: str, tickers: list[str], name: str = "symbol_code", ids: tuple[str, ...] = ()) -> DataFrame:
     if not tickers:
         schema = "symbol_code string, price_date date, open double, high double, low double, close double, volume double"
         return wide.sparkSession.createDataFrame([], schema)
     # Tickers may hold dots or spaces, so columns are quoted, not parsed.
     quoted = [F.col(f"`{c}`") for c in tickers]
-    long = wide.unpivot(F.col(f"`{date_col}`"), quoted, "symbol_code", "_bar")
+    long = wide.unpivot([*ids, F.col(f"`{date_col}`")], quoted, name, "_bar")
     return long.where(F.col("_bar").isNotNull() & F.col("_bar.Close").isNotNull()).select(
-        "symbol_code",
+        *ids,
+        name,
         F.to_date(F.col(f"`{date_col}`")).alias("price_date"),
         *[F.col(f"_bar.{f}").cast("double").alias(f.lower()) for f in QUOTE_FIELDS],
     )
