@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.runtime import cut_lineage
+
 INDICATORS = (
     "daily_return",
     "ma_5",
@@ -73,15 +75,11 @@ def complete(rows: DataFrame) -> DataFrame:
 
 
 def training_examples(features: DataFrame) -> DataFrame:
-    """Complete feature rows except each symbol's last row.
-
-    The last row is found with a lead over the symbol partitioning the
-    feature job already produced, so no extra shuffle is needed.
-    """
+    """The label and the inputs of complete feature rows except each symbol's last row."""
     after = F.lead("price_date").over(Window.partitionBy("symbol_code").orderBy("price_date"))
     with_next = features.withColumn("_has_next", after.isNotNull())
-    return model_inputs(complete(with_next.where("_has_next"))).withColumn(
-        "label", F.col("target_next_day_up").cast("double")
+    return model_inputs(complete(with_next.where("_has_next"))).select(
+        "price_date", *MODEL_INPUTS, F.col("target_next_day_up").cast("double").alias("label")
     )
 
 
@@ -104,9 +102,11 @@ def train_direction_model(
 
     Returns the model and one row: train_rows, test_rows,
     test_positive_rate, test_auc and test_log_loss (the evaluation is
-    distributed; nothing is collected but the metrics).
+    distributed; nothing is collected but the metrics). Training and
+    evaluation read the examples many times, so they are computed once and
+    kept in the checkpoint folder.
     """
-    examples = training_examples(features)
+    examples = cut_lineage(training_examples(features))
     split = F.col("price_date") < F.lit(split_date).cast("date")
     train = examples.where(split)
     test = examples.where(~split)
