@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from marketlens.modeling import direction
+from marketlens.plans import modeling
 from pyspark.sql import functions as F
 
 
@@ -28,3 +29,15 @@ def test_training_computes_its_features_once(spark):
     (m,) = metrics.collect()
     assert m.train_rows + m.test_rows == 398
     assert computed.value == 400
+
+
+def test_scoring_after_training_uses_its_features(spark, sf0001, monkeypatch):
+    computed = []
+
+    def features_of(t, features_path=None, own=modeling.features_of):
+        computed.append(features_path is None)
+        return own(t, features_path=features_path)
+
+    monkeypatch.setattr(modeling, "features_of", features_of)
+    modeling.predict_next_day(spark, sf0001).collect()
+    assert computed == [True, False]
