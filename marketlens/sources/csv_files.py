@@ -132,6 +132,10 @@ def read_market_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return readers[kind](spark, path)
 
 
+# Fields may hold line breaks, so a reader takes a file whole; this bounds what one task reads.
+ROWS_PER_FILE = 250_000
+
+
 def write_market_csv(df: DataFrame, path: str, replace: bool = False) -> int:
     """Write ``df`` as headed CSV parts without an index column and return the
     number of data rows written, counted over the written files.
@@ -150,6 +154,7 @@ def write_market_csv(df: DataFrame, path: str, replace: bool = False) -> int:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
     mark_owned(spark, path)

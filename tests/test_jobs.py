@@ -15,6 +15,7 @@ from marketlens.operators import dimensions, marts
 from marketlens.operators.indicators import active_feature_table
 from marketlens.plans.checks import write_if_permitted
 from marketlens.plans.loading import refresh_feature_buckets, write_feature_table
+from marketlens.sources import csv_files
 from marketlens.sources.csv_files import read_metadata_csv, read_prices_csv, write_market_csv
 
 D = Decimal
@@ -192,3 +193,11 @@ def test_stamp_batch_and_date_layout(spark):
     append_facts(df, path)
     append_facts(df, path)
     assert spark.read.parquet(path).count() == 4
+
+
+def test_large_csv_exports_are_cut_into_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    folder = os.path.join(tempfile.mkdtemp(prefix="export-"), "rows")
+    df = spark.range(35).select("id", F.lit("two\nlines").alias("text")).coalesce(1)
+    assert write_market_csv(df, folder) == 35
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 4
