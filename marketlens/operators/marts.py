@@ -11,6 +11,7 @@ from marketlens.functions.cleaning import try_cast
 from marketlens.functions.scalars import date_key
 from marketlens.operators import indicators as ind
 from marketlens.operators.aggregates import bars_with_sector
+from marketlens.runtime import broadcast_if_small
 
 
 def _return_decimal(value: Column) -> Column:
@@ -115,6 +116,24 @@ def changed_features(old_bars: DataFrame, new_bars: DataFrame, affected: DataFra
     return diff_features(feats(new_bars), feats(old_bars))
 
 
+def changed_since(features: DataFrame, first_changes: DataFrame) -> DataFrame:
+    """symbol_code and ``since``, the first date whose features can differ after
+    a symbol's bars changed from ``first_change`` on: that of the bar before,
+    whose label looks one bar ahead. All other features only look back."""
+    before = F.when(F.col("price_date") < F.col("first_change"), F.col("price_date"))
+    return (
+        features.select("symbol_code", "price_date")
+        .join(broadcast_if_small(first_changes), "symbol_code")
+        .groupBy("symbol_code")
+        .agg(F.coalesce(F.max(before), F.min("first_change")).alias("since"))
+    )
+
+
+def rows_since(features: DataFrame, since: DataFrame) -> DataFrame:
+    """The rows of the symbols in ``since``, from their date on."""
+    return features.join(broadcast_if_small(since), "symbol_code").where("price_date >= since").drop("since")
+
+
 def diff_features(new: DataFrame, old: DataFrame) -> DataFrame:
     """Rows of ``new`` that have no row in ``old`` or whose feature values
     differ (NULL against non-NULL, or by more than 1e-9 relative)."""

@@ -142,17 +142,12 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     """Write features laid out by symbol bucket, as a table this library
     may later refresh in place.
 
-    Rows are range-partitioned on (bucket, symbol): every write task takes a
-    contiguous slice, so tasks stay balanced however the buckets fill and
-    each writes files for only one or two buckets. The range bounds are
-    sampled from the computed rows, so those are kept on local disk for the
-    write instead of running the feature job twice; a lost block is
-    recomputed from its lineage.
+    Rows are dealt by the hash of their bucket: each bucket is one file, and
+    the features are computed in one pass, which a range partition, sampling
+    its bounds first, would need twice.
     """
-    with computed_once(features.withColumn("symbol_bucket", symbol_bucket())) as bucketed:
-        bucketed.repartitionByRange("symbol_bucket", "symbol_code").write.partitionBy(
-            "symbol_bucket"
-        ).parquet(path)
+    bucketed = features.withColumn("symbol_bucket", symbol_bucket())
+    bucketed.repartition("symbol_bucket").write.partitionBy("symbol_bucket").parquet(path)
     mark_owned(features.sparkSession, path)
 
 
@@ -164,8 +159,8 @@ def refresh_feature_buckets(
 
     Only the buckets that hold an affected symbol are rewritten, with
     dynamic partition overwrite: each keeps its unaffected symbols' rows and
-    takes the refreshed rows of the affected ones. The new bucket contents
-    are staged first, so the overwrite never reads the folder it replaces.
+    takes the refreshed rows of the affected ones. Spark puts the new buckets
+    in place only after all of them are written, so the table can be read for it.
     """
     if not _is_owned(spark, path):
         raise PermissionError(f"{path} is not a feature table written by write_feature_table")
@@ -175,14 +170,9 @@ def refresh_feature_buckets(
         affected, "symbol_code", "left_anti"
     )
     fresh = refreshed.withColumn("symbol_bucket", symbol_bucket())
-    staged_path = f"{path}_refresh_{uuid.uuid4().hex}"
-    replacement = kept.unionByName(fresh.select(*kept.columns))
-    replacement.repartitionByRange("symbol_bucket", "symbol_code").write.partitionBy(
-        "symbol_bucket"
-    ).parquet(staged_path)
     (
-        spark.read.schema(replacement.schema)
-        .parquet(staged_path)
+        kept.unionByName(fresh.select(*kept.columns))
+        .repartition("symbol_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol_bucket")
@@ -213,9 +203,10 @@ def recompute_after_corrections(
     actions = loads.upsert_prices(t.bar_landing, t.stored_bars, t.listed_symbols, "recompute", clock)
     actions.write.parquet(f"{out}/actions")
     acted = spark.read.parquet(f"{out}/actions")
-    affected = (
-        acted.where(F.col("action").isin("insert", "update")).select("symbol_code").distinct()
-    )
+    changed = acted.where(F.col("action").isin("insert", "update"))
+    changed.groupBy("symbol_code").agg(F.min("price_date").alias("first_change")).write.parquet(f"{out}/affected")
+    first_changes = spark.read.parquet(f"{out}/affected")
+    affected = first_changes.select("symbol_code")
     new_store = loads.apply_upsert(t.stored_bars, acted, clock)
     table = f"{out}/price_features"
     write_feature_table(active_feature_table(t.stored_bars), table)
@@ -225,8 +216,10 @@ def recompute_after_corrections(
         f"{out}/affected_features"
     )
     refreshed = spark.read.parquet(f"{out}/affected_features")
-    old = spark.read.parquet(table).join(affected, "symbol_code", "left_semi")
-    marts.diff_features(refreshed, old).write.parquet(f"{out}/refreshed_features")
+    marts.changed_since(refreshed, first_changes).write.parquet(f"{out}/since")
+    since = spark.read.parquet(f"{out}/since")
+    old = marts.rows_since(spark.read.parquet(table), since)
+    marts.diff_features(marts.rows_since(refreshed, since), old).write.parquet(f"{out}/refreshed_features")
     refresh_feature_buckets(spark, table, refreshed, affected)
     return spark.read.parquet(f"{out}/refreshed_features")
 

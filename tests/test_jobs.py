@@ -201,3 +201,16 @@ def test_large_csv_exports_are_cut_into_files(spark, monkeypatch):
     df = spark.range(35).select("id", F.lit("two\nlines").alias("text")).coalesce(1)
     assert write_market_csv(df, folder) == 35
     assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 4
+
+
+def test_only_rows_from_the_bar_before_a_change_are_compared(spark):
+    old = _bars(spark, {"AAA": [10 + i % 3 for i in range(40)], "BBB": [20 + i % 4 for i in range(40)]})
+    on_day_30 = (F.col("symbol_code") == "AAA") & (F.col("price_date") == DAY + dt.timedelta(days=30))
+    new = old.withColumn("close_price", F.when(on_day_30, F.lit(D("99")).cast("decimal(12,4)")).otherwise(F.col("close_price")))
+    first = spark.createDataFrame([("AAA", DAY + dt.timedelta(days=30))], "symbol_code string, first_change date")
+    before, after = active_feature_table(old), active_feature_table(new)
+    since = marts.changed_since(after, first)
+    assert [tuple(r) for r in since.collect()] == [("AAA", DAY + dt.timedelta(days=29))]
+    compared = marts.diff_features(marts.rows_since(after, since), marts.rows_since(before, since))
+    assert sorted(compared.collect()) == sorted(marts.diff_features(after, before).collect())
+    assert marts.rows_since(after, since).count() == 11
