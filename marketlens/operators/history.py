@@ -8,17 +8,20 @@ ticker that every delivery sends again.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.indicators import FEATURE_COLUMNS, feature_table
+from marketlens.operators.indicators import FEATURE_COLUMNS, RECENT_CLOSES, last_bar_indicators, macd_weights
 from marketlens.operators.staging import PRICES, typed_landing, valid_landing
-from marketlens.runtime import broadcast_if_small, cut_lineage
+from marketlens.runtime import broadcast_if_small
 
 BAR = ("symbol_code", "price_date")
 INDICATORS = tuple(c for c in FEATURE_COLUMNS if c != "target_next_day_up")
 # Bars before the first wanted one: 20 times the longest exponential span, and the longest window.
 WARMUP_BARS = 20 * (26 + 1) + 50
+BLOCK_BARS = 1024
 VERSION_COLUMNS = (*BAR, "version", *PRICES, "volume", "batch_id", "known_from", "known_to")
 
 
@@ -136,28 +139,81 @@ def missing_bars(bars: DataFrame, staged: DataFrame) -> DataFrame:
     ).drop("first")
 
 
-def _histories(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """``arrivals`` (symbol_code, known_at, first_date, last_date) with ``history``:
-    a number that stays the same while a symbol only gains newer bars.
+def arrival_blocks(landing: DataFrame) -> DataFrame:
+    """Versions of landed bars in blocks of each symbol's dates, every block with
+    all that the indicators of its own bars may see.
 
-    A new history starts when a bar changes or comes that is not newer than all
-    bars that arrived before, so one state of the prices serves a whole history.
+    ``known_at`` is set on the first version of a block's own bars. A bar is
+    settled if it had landed before any newer one became known, so all newer bars
+    see it. A block ends after ``BLOCK_BARS`` settled bars and also holds the
+    bars since the last ``WARMUP_BARS`` settled ones before it, so each version is
+    in few blocks, however often bars are corrected. Versions that no bar of the
+    block can see are left out.
     """
-    none = F.lit(None)
-    events = changes.select("symbol_code", F.col("known_from").alias("at"), F.lit(0).alias("arrival"), "price_date", none.cast("date").alias("first_date"), none.cast("date").alias("last_date"))
-    events = events.unionByName(arrivals.select(
-        "symbol_code", F.col("known_at").alias("at"), F.lit(1).alias("arrival"), none.cast("date").alias("price_date"), "first_date", "last_date"
-    ))
-    in_time = Window.partitionBy("symbol_code").orderBy("at", "arrival")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    steps = events.withColumn("step", F.coalesce(F.sum("arrival").over(earlier), F.lit(0))).groupBy("symbol_code", "step").agg(
-        F.max(F.when(F.col("arrival") == 1, F.col("at"))).alias("known_at"), F.min("price_date").alias("changed_from"),
-        F.max("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
-    ).where("known_at is not null")
-    by_step = Window.partitionBy("symbol_code").orderBy("step")
-    newest = F.max("last_date").over(by_step.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = F.coalesce((F.col("changed_from") <= newest).cast("int"), F.lit(0))
-    return steps.withColumn("breaks", breaks).withColumn("history", F.sum("breaks").over(by_step)).drop("breaks", "step", "changed_from")
+    batches = landing.groupBy(F.col("batch_id").alias("batch")).agg(F.max("landed_at").alias("landed_whole"))
+    first = F.col("version") == 1
+    versions = bar_versions(landing).join(F.broadcast(batches), F.col("batch_id").eqNullSafe(F.col("batch"))).select(
+        *BAR, "version", "close_price", "known_from", "known_to", F.when(first, F.col("landed_whole")).alias("known_at")
+    )
+    by_symbol = Window.partitionBy("symbol_code")
+    newer = by_symbol.orderBy(F.desc("price_date"), "version").rowsBetween(Window.unboundedPreceding, -1)
+    older = by_symbol.orderBy("price_date", "version").rowsBetween(Window.unboundedPreceding, 0)
+    next_known = F.min("known_at").over(newer)
+    settled = first & (next_known.isNull() | (F.col("known_from") <= next_known))
+    placed = versions.withColumn("settled", settled.cast("int")).withColumn("place", F.sum("settled").over(older))
+    own = F.floor(F.col("place") / BLOCK_BARS)
+    last = F.floor((F.col("place") + WARMUP_BARS) / BLOCK_BARS)
+    dealt = placed.withColumn("own", own).withColumn("block", F.explode(F.sequence("own", last)))
+    dealt = dealt.withColumn("known_at", F.when(F.col("block") == F.col("own"), F.col("known_at")))
+    block = Window.partitionBy("symbol_code", "block")
+    dealt = dealt.withColumns({"begin": F.min("known_at").over(block), "end": F.max("known_at").over(block)})
+    seen = (F.col("known_from") <= F.col("end")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("begin")))
+    return dealt.where(F.col("known_at").isNotNull() | seen).select(
+        *BAR, "block", "version", (F.col("close_price") * 10_000).cast("long").alias("units"), "known_from", "known_at"
+    )
+
+
+def _on_arrival(rows: pa.Table) -> pa.Table:
+    """Indicators of a block's own bars: its versions land in the order of time,
+    and each bar is computed from the closes known when it arrived."""
+    landed_at = rows["known_from"].cast(pa.int64()).to_numpy()
+    order = np.lexsort((rows["version"].to_numpy(), landed_at))
+    rows, landed_at = rows.take(order), landed_at[order]
+    days, day = np.unique(rows["price_date"].cast(pa.int32()).to_numpy(), return_inverse=True)
+    units = rows["units"].to_numpy().astype(float)
+    own = np.flatnonzero(rows["known_at"].is_valid().to_numpy())
+    known_at = rows["known_at"].take(own).cast(pa.int64()).to_numpy()
+    by_time = np.argsort(known_at, kind="stable")
+    own, known_at = own[by_time], known_at[by_time]
+    moments, begin = np.unique(known_at, return_index=True)
+    landed = np.searchsorted(landed_at, moments, side="right")
+    # Arrivals share a state of the closes until a version lands that is not newer than all of their bars.
+    oldest_landed = np.minimum.reduceat(np.append(day, len(days)), [0, *landed[:-1]])
+    newest_own = np.maximum.accumulate(np.maximum.reduceat(day[own], begin))
+    first = np.flatnonzero(np.append(True, oldest_landed[1:] <= newest_own[:-1]))
+    begin, landed = begin[first], landed[[*(first[1:] - 1), -1]]
+
+    weights, span = np.ascontiguousarray(macd_weights(WARMUP_BARS)), np.arange(WARMUP_BARS)
+    close, known = np.zeros(len(days)), np.zeros(len(days), bool)
+    recent, bars, macd = np.empty((len(own), RECENT_CLOSES)), np.empty(len(own), int), np.empty((len(own), 2))
+    done = 0
+    for start, end, until in zip(begin, [*begin[1:], len(own)], landed, strict=True):
+        close[day[done:until]] = units[done:until]  # of several versions the last one stays
+        known[day[done:until]] = True
+        done = until
+        places = np.flatnonzero(known)
+        series = np.concatenate([np.full(WARMUP_BARS, close[places[0]]), close[places]])
+        for at in range(start, end, BLOCK_BARS):
+            some = slice(at, min(at + BLOCK_BARS, end))
+            count = np.searchsorted(places, day[own[some]], side="right")
+            window = series[count[:, None] + span]
+            recent[some], bars[some] = window[:, -RECENT_CLOSES:], count
+            macd[some] = (window - window[:, -1:]) @ weights / 1e4
+    found = last_bar_indicators(recent, bars) | {"macd": macd[:, 0], "macd_signal": macd[:, 1]}
+    out = rows.take(own).select([*BAR, "known_at"]).append_column("close_price", pa.array(recent[:, -1] / 1e4))
+    for name in INDICATORS:
+        out = out.append_column(name, pa.array(found[name], from_pandas=True))
+    return out
 
 
 def point_in_time_features(landing: DataFrame) -> DataFrame:
@@ -165,29 +221,13 @@ def point_in_time_features(landing: DataFrame) -> DataFrame:
 
     A bar is known once the batch of its first valid row has landed whole
     (``known_at``). Its indicators see the prices of that moment, so corrections
-    and late bars that landed afterwards never change them.
+    and late bars that landed afterwards never change them. They are defined as in
+    ``feature_table``, over that history alone.
 
-    The indicators are computed once per symbol and history (see ``_histories``),
-    with a warm-up of ``WARMUP_BARS``: a symbol without corrections costs one
-    pass, and each correction or late bar one more pass over its warm-up.
+    Each bar is computed once, from its last ``WARMUP_BARS`` closes, so the work
+    grows with the bars and their versions and not with the deliveries.
     """
-    versions = cut_lineage(bar_versions(landing).select(*BAR, "version", "close_price", "batch_id", "known_from", "known_to"))
-    batches = landing.groupBy(F.col("batch_id").alias("batch")).agg(F.max("landed_at").alias("known_at"))
-    bars = versions.where("version = 1").join(batches, F.col("batch_id").eqNullSafe(F.col("batch"))).select(*BAR, "known_at")
-    arrivals = bars.groupBy("symbol_code", "known_at").agg(F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date"))
-    histories = cut_lineage(_histories(versions, arrivals))
-    wanted = bars.join(histories.select("symbol_code", "known_at", "history"), ["symbol_code", "known_at"])
-    spans = histories.groupBy("symbol_code", "history").agg(
-        F.max("known_at").alias("as_of"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
-    )
-    then = (F.col("known_from") <= F.col("as_of")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("as_of")))
-    known = versions.join(spans, "symbol_code").where(then & (F.col("price_date") <= F.col("last_date")))
-    backwards = Window.partitionBy("symbol_code", "history").orderBy(F.desc("price_date"))
-    before = F.count_if(F.col("price_date") < F.col("first_date")).over(backwards)
-    known = known.withColumn("before", before).where(F.col("before") <= WARMUP_BARS).select(*BAR, "history", "close_price")
-    series = known.join(wanted, [*BAR, "history"], "left").select(
-        F.concat_ws("\n", "symbol_code", "history").alias("symbol_code"), F.col("symbol_code").alias("code"),
-        "price_date", "close_price", "known_at",
+    columns = ", ".join(f"{c} double" for c in ("close_price", *INDICATORS))
+    return arrival_blocks(landing).groupBy("symbol_code", "block").applyInArrow(
+        _on_arrival, f"symbol_code string, price_date date, known_at timestamp_ntz, {columns}"
     )
-    found = feature_table(series, carry=("code", "known_at")).where("known_at is not null")
-    return found.select(F.col("code").alias("symbol_code"), "price_date", "known_at", "close_price", *INDICATORS)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -268,3 +269,59 @@ def active_feature_table(stored_bars: DataFrame, carry: tuple[str, ...] = ()) ->
         "symbol_code", "price_date", "close_price", *carry
     )
     return feature_table(bars, carry=carry)
+
+
+# ---------------------------------------------------------------------------
+# Single bars, each with a history of its own
+
+RECENT_CLOSES = 51  # the longest window and the close before it
+
+
+def macd_weights(n: int, fast: int = 12, slow: int = 26, signal: int = 9) -> np.ndarray:
+    """What each of the last ``n`` closes, oldest first, adds to macd and macd_signal.
+
+    The averages are sums of weighted closes. A history of fewer bars is filled
+    up in front with its first close, which leaves them unchanged.
+    """
+    lag = np.arange(n)
+
+    def average(span: int) -> np.ndarray:
+        a = 2 / (span + 1)
+        return a * (1 - a) ** lag
+
+    macd = average(fast) - average(slow)
+    return np.stack([macd, np.convolve(macd, average(signal))[:n]], axis=1)[::-1]
+
+
+def last_bar_indicators(units: np.ndarray, bars: np.ndarray) -> dict[str, np.ndarray]:
+    """The window indicators of ``feature_table`` for the last bar of each history.
+
+    A row of ``units`` holds a history's last ``RECENT_CLOSES`` closes in ten
+    thousandths, oldest first, and ``bars`` how many bars the history has. NaN
+    stands for NULL.
+    """
+    closes = units / 1e4
+    change = np.diff(closes, axis=1)
+    before = np.where(closes[:, :-1] == 0, np.nan, closes[:, :-1])
+    returns = closes[:, 1:] / before - 1.0
+    # Relative to the last close, unchanged prices deviate by exactly 0.
+    deviation = (units[:, -20:] - units[:, -1:]).std(axis=1, ddof=1) / 1e4
+    gain = np.maximum(change[:, -14:], 0).mean(axis=1)
+    loss = np.maximum(-change[:, -14:], 0).mean(axis=1)
+    mean = {n: np.where(bars >= n, units[:, -n:].sum(axis=1) / (n * 1e4), np.nan) for n in (5, 20, 50)}
+    upper, lower = mean[20] + 2.0 * deviation, mean[20] - 2.0 * deviation
+    return {
+        "daily_return": np.where(bars >= 2, returns[:, -1], np.nan),
+        "ma_5": mean[5],
+        "ma_20": mean[20],
+        "ma_50": mean[50],
+        "volatility_20d": np.where(
+            bars >= 21, returns[:, -20:].std(axis=1, ddof=1) * math.sqrt(TRADING_DAYS_PER_YEAR), np.nan
+        ),
+        "rsi_14": np.where(
+            bars >= 15, 100.0 - 100.0 / (1.0 + gain / np.where(loss == 0, RSI_EPSILON, loss)), np.nan
+        ),
+        "bb_upper": upper,
+        "bb_lower": lower,
+        "bb_position": (closes[:, -1] - lower) / (upper - lower + BAND_EPSILON),
+    }
