@@ -2,8 +2,9 @@
 
 Vectors are dealt into shards of bounded size. Each shard splits its vectors
 at medians into leaves with tight bounding boxes. A box and a query give an
-upper bound on the scores inside, so a query visits its most promising leaves
-first and stops at leaves whose bound lies below its kth score. Queries first
+upper bound on the scores inside, so a query visits its most promising leaf
+first and skips leaves whose bound lies below its kth score there. Of the other
+leaves only scores that reach it are kept and ranked. Queries first
 search one shard; the kth score they find there goes with them to the others.
 """
 
@@ -55,43 +56,45 @@ def search_shard(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query numbers, vector ids and scores of each query's ``k`` best vectors
     (ties to smaller ids), those scoring below ``floor`` left out."""
-    order = np.argsort(ids, kind="stable")
-    vectors, ids = vectors[order], ids[order]
     leaves = leaves_of(vectors, np.arange(len(ids)))
+    order = np.concatenate(leaves)
+    ends = np.cumsum([len(leaf) for leaf in leaves])
+    leaves = [slice(end - len(leaf), end) for end, leaf in zip(ends, leaves, strict=True)]
+    n = len(ids)
+    place = np.empty(n, np.int64)  # breaks ties: a smaller id counts as more
+    place[np.argsort(ids, kind="stable")] = n - 1 - np.arange(n)
+    vectors, ids, place = vectors[order], ids[order], place[order]
     low = np.array([vectors[leaf].min(axis=0) for leaf in leaves])
     high = np.array([vectors[leaf].max(axis=0) for leaf in leaves])
-    n, found = len(ids), []
-    place = n - 1 - np.arange(n)  # breaks ties: a smaller id counts as more
-    nothing = -(2**62)
+    nothing, found = -(2**62), []
     for first in range(0, len(queries), AT_ONCE):
-        q = queries[first : first + AT_ONCE]
+        q, asker = queries[first : first + AT_ONCE], own[first : first + AT_ONCE, None]
         bound = np.maximum(q, 0) @ high.T + np.minimum(q, 0) @ low.T
-        best_first = np.argsort(-bound, axis=1)
-        keys = np.full((len(q), n), nothing, np.int64)
-        kth = floor[first : first + AT_ONCE].astype(float)
-        step, done = 1, 0
-        while done < len(leaves):
-            visits = np.zeros(bound.shape, bool)
-            np.put_along_axis(visits, best_first[:, done : done + step], True, axis=1)
-            visits &= bound >= kth[:, None]
-            if not visits.any():
-                break
-            for leaf in np.flatnonzero(visits.any(axis=0)):
-                rows = np.flatnonzero(visits[:, leaf])
-                scores = (q[rows] @ vectors[leaves[leaf]].T).astype(np.int64)
-                keys[rows[:, None], leaves[leaf]] = scores * n + place[leaves[leaf]]
-            keys[own[first : first + AT_ONCE, None] == ids] = nothing
-            done, step = done + step, step * 4
-            if n > k:
-                top = np.partition(keys, n - k, axis=1)[:, n - k]
-                kth = np.where(top > nothing, np.maximum(kth, top // n), kth)
-        if n > k:
-            top = np.argpartition(keys, n - k, axis=1)[:, n - k :]
-        else:
-            top = np.tile(np.arange(n), (len(q), 1))
-        key = np.take_along_axis(keys, top, axis=1)
-        row, at = np.nonzero((key > nothing) & (key // n >= floor[first : first + AT_ONCE, None]))
-        found.append((row + first, ids[top[row, at]], key[row, at] // n))
+        kth = floor[first : first + AT_ONCE].astype(q.dtype)
+        best = bound.argmax(axis=1)
+        for at in np.unique(best):  # the most promising leaf says what the others have to reach
+            rows, leaf = np.flatnonzero(best == at), leaves[at]
+            if leaf.stop - leaf.start > k:
+                scores = np.where(asker[rows] == ids[leaf], -np.inf, q[rows] @ vectors[leaf].T)
+                kth[rows] = np.maximum(kth[rows], np.partition(scores, -k, axis=1)[:, -k])
+        row, at, key = [], [], []
+        for leaf, reach in zip(leaves, bound.T, strict=True):
+            rows = np.flatnonzero(reach >= kth)
+            scores = q[rows] @ vectors[leaf].T
+            hit = (scores >= kth[rows, None]) & (asker[rows] != ids[leaf])
+            crowded = np.flatnonzero(hit.sum(axis=1) > k)
+            if len(crowded):
+                keys = np.where(hit[crowded], scores[crowded].astype(np.int64) * n + place[leaf], nothing)
+                hit[crowded] = keys >= np.partition(keys, -k, axis=1)[:, -k, None]
+            r, c = np.nonzero(hit)
+            row.append(rows[r])
+            at.append(c + leaf.start)
+            key.append(scores[r, c].astype(np.int64) * n + place[leaf][c])
+        row, at, key = (np.concatenate(x) for x in (row, at, key))
+        ranked = np.lexsort((-key, row))
+        row, at, key = row[ranked], at[ranked], key[ranked]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[kept] + first, ids[at[kept]], key[kept] // n))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -143,7 +146,8 @@ def top_inner_products(
         held, asked = _matrix(left["v"], width), _matrix(right["v"], width)
         largest = np.abs(held.astype(float)).max(initial=0) * np.abs(asked.astype(float)).max(initial=0) * width
         if largest < LARGE:
-            q, found, scores = search_shard(held.astype(float), ids, asked.astype(float), own, floor, k)
+            exact = np.float32 if largest < 2**24 else np.float64  # holds every sum of products
+            q, found, scores = search_shard(held.astype(exact), ids, asked.astype(exact), own, floor, k)
         else:
             q, found, scores = search_large(held, ids, asked, own, floor, k)
         return pa.table({"query_id": own[q], "vec_id": found, "score": scores}, schema)

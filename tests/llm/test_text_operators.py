@@ -156,6 +156,22 @@ def test_vector_search_of_large_components_and_repeated_queries(spark, monkeypat
         assert got == [(n, i, -s) for n, (s, i) in enumerate(sorted(scores), 1)]
 
 
+def test_vector_search_ranks_no_more_than_a_leaf_at_once(monkeypatch):
+    """Many equal vectors over several leaves: the smaller ids win, without ranking a whole shard for each query."""
+    widths, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *args, **kw: widths.append(a.shape[-1]) or partition(a, *args, **kw))
+    r = np.random.default_rng(4)
+    vectors, ids = r.integers(-30, 30, (3000, 8)).astype(float), r.permutation(3000)
+    vectors[::2] = vectors[0]
+    queries, own = vectors[:40], ids[:40]
+    found = vector_search.search_shard(vectors, ids, queries, own, np.full(40, vector_search.LOWEST), 20)
+    for q in range(40):
+        scores = vectors @ queries[q]
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != own[q]][:20]
+        assert {(i, s) for n, i, s in zip(*found, strict=True) if n == q} == {(ids[i], scores[i]) for i in best}
+    assert max(widths) <= vector_search.LEAF_ROWS
+
+
 def test_vector_search_over_many_partitions(spark, monkeypatch):
     """Vectors and queries of a shard meet, however many partitions the keys are dealt to."""
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 50)
